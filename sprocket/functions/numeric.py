@@ -1,0 +1,11 @@
+"""Decimal rounding to a fixed result type."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_up(value: Column, scale: int, precision: int = 38) -> Column:
+    """Round half away from zero to ``scale`` places and fix the decimal type."""
+    return F.round(value, scale).cast(f"decimal({precision},{scale})")
