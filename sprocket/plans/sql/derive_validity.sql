@@ -1,0 +1 @@
+SELECT prd_id, prd_key, CAST(prd_start_dt AS DATE) AS prd_start_dt, new_end AS prd_end_dt FROM p_valid

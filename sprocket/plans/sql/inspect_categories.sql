@@ -1,0 +1 @@
+SELECT id, cat, subcat, maintenance FROM s_cat
