@@ -13,17 +13,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.operators import cleanse, quality
+from sprocket.operators import cleanse
 from sprocket.operators.keys import assign_surrogate_key as _assign_key
-from sprocket.plans import analytics, explore, gold, reports, silver
+from sprocket.plans import analytics, checks, explore, gold, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
+from sprocket.sinks.tables import TableStore, new_version
 from sprocket.sources.raw import RawTables, read_raw_parquet, read_raw_table
 
 # Reporting date and load time of the named jobs.
 AS_OF = dt.date(2025, 7, 1)
 LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0)
-# Birth dates before this day are implausible.
-OLDEST_PLAUSIBLE_BIRTH = dt.date(1924, 1, 1)
+
+
+def warehouse_store(spark: SparkSession) -> TableStore:
+    """The warehouse's table store, under the session's warehouse folder."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return TableStore(spark, f"{root}/sprocket")
 
 
 def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -161,75 +166,68 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- quality checks -----------------------------------------------------------
+def _check(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return checks.run_check(name, _raw_all(spark, source_dir), _silver(spark, source_dir), AS_OF)
+
+
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_primary_key(_raw(spark, source_dir, "erp_cust_az12"), "cid")
+    return _check(spark, source_dir, "check_primary_key")
 
 
 def check_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_untrimmed(clean_products(spark, source_dir), "prd_nm")
+    return _check(spark, source_dir, "check_untrimmed")
 
 
 def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_non_negative(clean_products(spark, source_dir), "prd_cost")
+    return _check(spark, source_dir, "check_non_negative")
 
 
 def profile_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_distinct(clean_products(spark, source_dir), "prd_line")
-
-
-SALES_COLUMNS = (
-    "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
-    "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
-)
+    return _check(spark, source_dir, "profile_product_lines")
 
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    sales = clean_sales(spark, source_dir).select(*SALES_COLUMNS)
-    return quality.check_date_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
+    return _check(spark, source_dir, "check_date_order")
 
 
 def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_int_dates(_raw(spark, source_dir, "crm_sales_details"), "sls_due_dt")
+    return _check(spark, source_dir, "check_int_dates")
 
 
 def check_amount_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_amount_consistency(clean_sales(spark, source_dir), "sls_sales", "sls_quantity", "sls_price")
+    return _check(spark, source_dir, "check_amount_consistency")
 
 
 def check_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_date_range(_raw(spark, source_dir, "erp_cust_az12"), "bdate", OLDEST_PLAUSIBLE_BIRTH, AS_OF)
+    return _check(spark, source_dir, "check_date_range")
 
 
 def profile_code_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_code_mapping(
-        _raw(spark, source_dir, "erp_cust_az12"), "gen", silver.ERP_GENDER_LABELS, silver.UNKNOWN, "gen_clean"
-    )
-
-
-CATEGORY_TEXT_COLUMNS = ("cat", "subcat", "maintenance")
-CATEGORY_COLUMNS = ("id", "cat", "subcat", "maintenance")
+    return _check(spark, source_dir, "profile_code_mapping")
 
 
 def check_untrimmed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_untrimmed_rows(clean_categories(spark, source_dir), CATEGORY_TEXT_COLUMNS)
+    return _check(spark, source_dir, "check_untrimmed_rows")
 
 
 def profile_subcategories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_distinct(_raw(spark, source_dir, "erp_px_cat_g1v2"), "subcat")
+    return _check(spark, source_dir, "profile_subcategories")
 
 
 def inspect_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.inspect_columns(clean_categories(spark, source_dir), CATEGORY_COLUMNS)
+    return _check(spark, source_dir, "inspect_categories")
 
 
 def check_cleaned_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated or missing customer numbers in the cleaned ERP tables, which multiply customers."""
-    demo = quality.check_primary_key(clean_demographics(spark, source_dir), "cid")
-    loc = quality.check_primary_key(clean_locations(spark, source_dir), "cid")
-    return (
-        demo.select(F.lit("erp_cust_az12").alias("table_name"), "cid", "cnt")
-        .unionByName(loc.select(F.lit("erp_loc_a101").alias("table_name"), "cid", "cnt"))
-    )
+    return checks.cleaned_key_check(_silver(spark, source_dir))
+
+
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All twelve checks with their row counts, stored as this run's quality table."""
+    store = warehouse_store(spark)
+    run_id = new_version()
+    return warehouse.run_quality_checks(store, _raw_all(spark, source_dir), _silver(spark, source_dir), AS_OF, run_id)
 
 
 # -- exploration --------------------------------------------------------------
@@ -389,3 +387,29 @@ def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_report_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_report(_star(spark, source_dir), AS_OF, extended=True)
+
+
+# -- layer refreshes ------------------------------------------------------------
+def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the six raw tables as read back."""
+    return warehouse.verify_load(_raw_all(spark, source_dir).as_dict())
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw tables, refresh the six cleaned tables from them and return the audit."""
+    store = warehouse_store(spark)
+    run_id = new_version()
+    warehouse.load_bronze_tables(store, _raw_all(spark, source_dir), run_id)
+    outcomes = warehouse.load_silver(spark, store, AS_OF, LOADED_AT, run_id)
+    return warehouse.audit_frame(spark, outcomes)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh raw and cleaned layers, then build and commit the star schema."""
+    store = warehouse_store(spark)
+    run_id = new_version()
+    warehouse.load_bronze_tables(store, _raw_all(spark, source_dir), run_id)
+    warehouse.load_silver(spark, store, AS_OF, LOADED_AT, run_id)
+    outcomes = warehouse.build_gold(spark, store, run_id)
+    rows = [(o["table_name"], o["rows_loaded"]) for o in outcomes]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
