@@ -17,6 +17,7 @@ from sprocket.operators import cleanse
 from sprocket.operators.keys import assign_surrogate_key as _assign_key
 from sprocket.plans import analytics, checks, explore, gold, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
+from sprocket.streaming import sales as sales_stream
 from sprocket.sinks.tables import TableStore, new_version
 from sprocket.sources.raw import RawTables, read_raw_parquet, read_raw_table
 
@@ -413,3 +414,25 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     outcomes = warehouse.build_gold(spark, store, run_id)
     rows = [(o["table_name"], o["rows_loaded"]) for o in outcomes]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# -- streaming ------------------------------------------------------------------
+def _raw_sales_files(source_dir: str) -> str:
+    # The raw sales table as a file pattern, so a stream can watch its folder.
+    return f"{source_dir.rstrip('/')}/crm_sales_details*.parquet"
+
+
+def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw sales lines through cleaning into a fresh cleaned sales table."""
+    run = f"{warehouse_store(spark).root}/streams/{new_version()}"
+    return sales_stream.stream_sales_to_silver(
+        spark, _raw_sales_files(source_dir), f"{run}/crm_sales_details", f"{run}/_checkpoint"
+    )
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw sales lines into continuously published monthly totals."""
+    run = f"{warehouse_store(spark).root}/streams/{new_version()}"
+    return sales_stream.stream_monthly_sales(
+        spark, _raw_sales_files(source_dir), TableStore(spark, run), f"{run}/_checkpoint"
+    )

@@ -57,12 +57,15 @@ def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, failing clearly when the session names none."""
+    """The checkpoint folder named by the session.
+
+    When ``spark.checkpoint.dir`` is unset, a ``_checkpoints`` folder under the
+    session's warehouse folder (``spark.sql.warehouse.dir``, where managed
+    tables live and which a cluster keeps on shared storage) is named instead.
+    """
     path = get_checkpoint_dir(spark)
     if not path:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir to a shared "
-            "path (or call sprocket.session.set_checkpoint_dir) before running jobs "
-            "that materialise intermediate results."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        set_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path
