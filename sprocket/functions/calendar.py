@@ -40,7 +40,17 @@ def month_boundaries(start: ColumnOrDate, end: ColumnOrDate) -> Column:
 
 
 def yyyymmdd_to_date(value: Column | str) -> Column:
-    """Date of an integer ``yyyymmdd``; NULL unless it has eight digits naming a real day."""
+    """Date of an integer ``yyyymmdd``; NULL unless it has eight digits naming a real day.
+
+    Pure integer arithmetic (no text parsing): the day must lie between 1 and
+    the last day of its month, so 20210230 or month 13 give NULL.
+    """
     v = _col(value)
+    year = (v / 10000).cast("int")
+    month = ((v / 100).cast("int") % 100).cast("int")
+    day = (v % 100).cast("int")
     eight_digits = (v >= F.lit(10_000_000)) & (v <= F.lit(99_999_999))
-    return F.when(eight_digits, F.try_to_date(v.cast("string"), "yyyyMMdd"))
+    valid_month = eight_digits & (month >= 1) & (month <= 12)
+    month_end = F.when(valid_month, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    valid_day = valid_month & (day >= 1) & (day <= month_end)
+    return F.when(valid_day, F.make_date(year, month, day))

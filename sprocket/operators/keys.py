@@ -2,15 +2,22 @@
 
 A global ``row_number()`` over an unpartitioned window funnels every row
 through a single task. Instead the rows are range-partitioned on the full
-sort key, sorted within each partition and materialised with a reliable
-checkpoint, so partition contents are fixed. Each partition's row count is
-then a table with one row per partition -- bounded by the partition count,
-so it is safe to broadcast -- whose running sum gives every partition its
-offset. A row's key is its partition offset plus its position, plus one.
+sort key and sorted within each partition; every row then gets an id
+holding its partition index and its position in that partition, and the
+rows are written as a table in the session's checkpoint folder, which
+fixes the ids (range boundaries are sampled and could move between
+evaluations) and cuts the lineage. Each partition's row count is a table
+with one row per partition -- bounded by the partition count, so it is
+safe to broadcast -- whose running sum gives every partition its offset.
+A row's key is its partition offset plus its position, plus one.
+
+Reading the written table back also gives the planner its true size, so a
+later join can broadcast a small dimension and shuffle a large one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,15 +42,16 @@ def assign_surrogate_key(
     any partitioning. The key is the first output column.
     """
     spark = df.sparkSession
-    require_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_id = "__row_id"
-    pinned = (
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
+    (
         df.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(row_id, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    pinned = spark.read.parquet(path)
     part = F.shiftright(F.col(row_id), _POSITION_BITS)
     position = F.col(row_id).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = pinned.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
