@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query, over the six raw tables as views.
+"""DuckDB SQL stating what each query returns, one file per query, over the six raw tables as views.
 
 Each query's file holds only its final SELECT; ``_layers.sql`` defines the
 cleaned layer and the star schema as common table expressions in front of

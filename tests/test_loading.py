@@ -20,6 +20,7 @@ def _write(path, lines):
 
 def test_parse_keeps_padding_unicode_and_numbers_lines(spark, scratch_dir):
     path = f"{scratch_dir}/c.csv"
+    # made-up customer lines for the test, including deliberately malformed ones
     _write(path, [
         CUSTOMER_HEADER,
         "1,CU1, Zoë ,Müller\t,S,M,2020-01-02",
@@ -42,6 +43,7 @@ def test_parse_keeps_padding_unicode_and_numbers_lines(spark, scratch_dir):
 
 def test_line_numbers_exact_across_file_splits(spark, scratch_dir):
     path = f"{scratch_dir}/big.csv"
+    # made-up category lines; two carry a deliberately added field
     _write(path, ["id,cat,subcat,maintenance"] + [f"ID{i},c{i},s{i}," + ("Yes,no" if i in (3, 40000) else "Yes") for i in range(60000)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
@@ -54,6 +56,7 @@ def test_line_numbers_exact_across_file_splits(spark, scratch_dir):
 
 
 def _raw_extracts(scratch_dir, bad_sales=False):
+    # made-up extracts for the test; bad_sales adds a deliberately truncated line
     rows = {
         "crm_cust_info": [CUSTOMER_HEADER, "1,CU1,A,B,S,M,2020-01-01"],
         "crm_prd_info": ["prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt",
