@@ -11,6 +11,10 @@ with one row per partition -- bounded by the partition count, so it is
 safe to broadcast -- whose running sum gives every partition its offset.
 A row's key is its partition offset plus its position, plus one.
 
+Range partitioning samples its input in a job of its own, so the input is
+persisted while the keys are assigned and computed only once; it is
+deterministic, so a partition recomputed after an executor loss is the same.
+
 Reading the written table back also gives the planner its true size, so a
 later join can broadcast a small dimension and shuffle a large one.
 """
@@ -20,6 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +50,16 @@ def assign_surrogate_key(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_id = "__row_id"
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
-    (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(row_id, F.monotonically_increasing_id())
-        .write.parquet(path)
-    )
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            staged.repartitionByRange(parts, *order_by)
+            .sortWithinPartitions(*order_by)
+            .withColumn(row_id, F.monotonically_increasing_id())
+            .write.parquet(path)
+        )
+    finally:
+        staged.unpersist()
     pinned = spark.read.parquet(path)
     part = F.shiftright(F.col(row_id), _POSITION_BITS)
     position = F.col(row_id).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
