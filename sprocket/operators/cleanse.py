@@ -86,17 +86,32 @@ def derive_validity(
     Versions are ordered by start (NULL first), then ``tie_breaker``. The last
     version, and any version followed by a NULL start, gets a NULL end. The
     source value of ``end`` is discarded. ``start`` and ``end`` become dates.
+
+    Exact copies of a row are collapsed first (a partial aggregation, so a
+    large group of copies shrinks map-side) and the window runs over distinct
+    versions only. Copies sit next to each other in version order, so every
+    copy but the last ends the day before its own start, and the last one
+    ends the day before the next distinct version; the copies are restored
+    with that rule.
     """
+    copies = "__copies"
+    copy = "__copy"
+    source_cols = df.columns
+    distinct = df.groupBy(*source_cols).agg(F.count(F.lit(1)).alias(copies))
     order = [F.col(start).asc_nulls_first()]
     if tie_breaker:
         order.append(F.col(tie_breaker).asc_nulls_first())
     window = Window.partitionBy(*_cols(keys)).orderBy(*order)
     start_date = F.col(start).cast("date")
-    return df.withColumns(
-        {
-            end: F.date_sub(F.lead(start_date).over(window), 1),
-            start: start_date,
-        }
+    versions = distinct.withColumn(end, F.date_sub(F.lead(start_date).over(window), 1))
+    restored = versions.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    own_start_minus_one = F.date_sub(start_date, 1)
+    return restored.select(
+        *[
+            (F.when(F.col(copy) < F.col(copies), own_start_minus_one).otherwise(F.col(end)).alias(c)) if c == end
+            else (start_date.alias(c) if c == start else F.col(c))
+            for c in source_cols
+        ]
     )
 
 

@@ -134,3 +134,14 @@ def test_clean_categories_copy_unchanged(spark):
     out = silver.clean_categories(df, dt.datetime(2025, 7, 1)).collect()
     assert [(r.id, r.cat, r.subcat, r.maintenance) for r in out] == rows
     assert all(r.dwh_create_date == dt.datetime(2025, 7, 1) for r in out)
+
+
+def test_derive_validity_exact_copies(spark):
+    ts = dt.datetime
+    rows = [(1, "A-1", ts(2020, 1, 1), None)] * 3 + [(2, "A-1", ts(2021, 1, 1), None)] + [(3, "B-1", None, None)] * 2
+    df = spark.createDataFrame(rows, "prd_id long, prd_key string, prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz")
+    out = sorted(((r.prd_id, r.prd_end_dt) for r in silver.product_versions(df).collect()), key=lambda x: (x[0], x[1] is None, x[1]))
+    assert out == [
+        (1, dt.date(2019, 12, 31)), (1, dt.date(2019, 12, 31)), (1, dt.date(2020, 12, 31)),
+        (2, None), (3, None), (3, None),
+    ]
