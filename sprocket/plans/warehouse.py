@@ -235,10 +235,16 @@ def stored_star(store: TableStore) -> StarSchema:
     return StarSchema.from_gold(gold["dim_customers"], gold["dim_products"], gold["fact_sales"])
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Create or redefine a named session view other queries read."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_gold_views(store: TableStore) -> None:
     """Name the committed gold tables as session views other queries read."""
     for table, df in store.read_layer("gold", list(GOLD_TABLES)).items():
-        df.createOrReplaceTempView(table)
+        publish_view(df, table)
 
 
 def publish_reports(store: TableStore, as_of: dt.date) -> dict[str, DataFrame]:
@@ -249,7 +255,7 @@ def publish_reports(store: TableStore, as_of: dt.date) -> dict[str, DataFrame]:
         "product_report": reports.product_report(star, as_of),
     }
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
+        publish_view(df, name)
     return views
 
 

@@ -122,6 +122,12 @@ class TableStore:
         self._repoint_catalog(layer, written)
         return commit_id
 
+    def full_refresh(self, df: DataFrame, layer: str, table: str) -> Written:
+        """Replace one table's contents: write a new version and commit it alone."""
+        written = self.write(df, layer, table)
+        self.commit(layer, [written])
+        return written
+
     # -- reading --------------------------------------------------------------
     def current_versions(self, layer: str) -> dict[str, Written]:
         """The committed version of every table of a layer (small metadata read)."""

@@ -116,3 +116,18 @@ def test_gold_commit_is_all_or_nothing(spark, scratch_dir):
     assert store.read("gold", "dim_customers").count() == 3
     store.write(spark.range(5), "gold", "dim_customers")  # written, never committed
     assert store.read("gold", "dim_customers").count() == 3
+
+
+def test_ingest_csv_fails_on_malformed_and_full_refresh_replaces(spark, scratch_dir):
+    from sprocket.sources.csv import MalformedExtract, ingest_csv
+
+    # made-up location lines; the third has a deliberately added field
+    _write(f"{scratch_dir}/loc.csv", ["cid,cntry", "CU-1,DE", "CU-2,US,extra"])
+    with pytest.raises(MalformedExtract):
+        ingest_csv(spark, f"{scratch_dir}/loc.csv", RAW_SCHEMAS["erp_loc_a101"])
+    _write(f"{scratch_dir}/ok.csv", ["cid,cntry", "CU-1,DE", "CU-2, usa "])
+    rows = ingest_csv(spark, f"{scratch_dir}/ok.csv", RAW_SCHEMAS["erp_loc_a101"])
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    store.full_refresh(rows, "bronze", "erp_loc_a101")
+    store.full_refresh(rows.limit(1), "bronze", "erp_loc_a101")
+    assert store.read("bronze", "erp_loc_a101").count() == 1
