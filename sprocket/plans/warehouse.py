@@ -25,9 +25,10 @@ from sprocket.plans.silver import SILVER_BUILDERS, SilverTables
 from sprocket.sinks.tables import TableStore, Written
 from sprocket.sources.csv import REJECT_SCHEMA, parse_extract
 from sprocket.sources.raw import RawTables, conform
-from sprocket.sources.schemas import CLEAN_SCHEMAS, GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
+from sprocket.sources.schemas import CLEAN_SCHEMAS, GOLD_SCHEMAS, GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 LAYERS = ("bronze", "silver", "gold")
+FACT_PARTITION = "order_year"
 REJECTS_TABLE = "load_rejects"
 QUALITY_TABLE = "quality_summary"
 REPORT_VIEWS = ("customer_report", "product_report")
@@ -210,7 +211,12 @@ def build_gold(spark: SparkSession, store: TableStore, run_id: str) -> list[dict
         start = time.monotonic()
         outcome = {"table_name": table, "rows_loaded": None, "error": None}
         try:
-            w = store.write(build(), "gold", table)
+            if table == "fact_sales":
+                # stored partitioned by order year, so year-bounded reads prune files
+                fact = build().withColumn(FACT_PARTITION, F.year("order_date"))
+                w = store.write(fact, "gold", table, partition_by=[FACT_PARTITION])
+            else:
+                w = store.write(build(), "gold", table)
             written.append(w)
             outcome.update(status="OK", rows_loaded=w.rows)
         except Exception as exc:
@@ -229,9 +235,15 @@ def _path(written: list[Written], table: str, store: TableStore) -> str:
     raise RuntimeError(f"{table} was not written")
 
 
+def stored_gold(store: TableStore) -> dict[str, DataFrame]:
+    """The committed gold tables in their declared columns (the fact's partition column dropped)."""
+    tables = store.read_layer("gold", list(GOLD_TABLES))
+    return {t: df.select([F.col(f.name) for f in GOLD_SCHEMAS[t]]) for t, df in tables.items()}
+
+
 def stored_star(store: TableStore) -> StarSchema:
     """The star schema as last committed."""
-    gold = store.read_layer("gold", list(GOLD_TABLES))
+    gold = stored_gold(store)
     return StarSchema.from_gold(gold["dim_customers"], gold["dim_products"], gold["fact_sales"])
 
 
@@ -243,7 +255,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def publish_gold_views(store: TableStore) -> None:
     """Name the committed gold tables as session views other queries read."""
-    for table, df in store.read_layer("gold", list(GOLD_TABLES)).items():
+    for table, df in stored_gold(store).items():
         publish_view(df, table)
 
 

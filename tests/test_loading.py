@@ -100,9 +100,10 @@ def test_refresh_twice_gives_same_tables(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/wh")
     as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
     first = sorted(tuple(r) for r in warehouse.refresh_warehouse(spark, store, src, as_of, loaded_at, "r1").collect())
-    snap1 = {t: sorted(map(tuple, store.read("gold", t).collect())) for t in ("dim_customers", "dim_products", "fact_sales")}
+    snap1 = {t: sorted(map(tuple, df.collect())) for t, df in warehouse.stored_gold(store).items()}
     second = sorted(tuple(r) for r in warehouse.refresh_warehouse(spark, store, src, as_of, loaded_at, "r2").collect())
-    snap2 = {t: sorted(map(tuple, store.read("gold", t).collect())) for t in ("dim_customers", "dim_products", "fact_sales")}
+    snap2 = {t: sorted(map(tuple, df.collect())) for t, df in warehouse.stored_gold(store).items()}
+    assert len(snap1["fact_sales"]) == 1 and snap1["fact_sales"][0][0] == "ORD1"
     assert first == second and len(first) == 17
     assert snap1 == snap2
     assert spark.table("customer_report").count() == 1
