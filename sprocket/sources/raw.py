@@ -40,8 +40,12 @@ def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataF
     are spread round-robin; a large table read as many splits is left as it
     is, since spreading it would be a full shuffle for nothing.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect): read as is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
