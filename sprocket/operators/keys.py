@@ -9,7 +9,8 @@ fixes the ids (range boundaries are sampled and could move between
 evaluations) and cuts the lineage. Each partition's row count is a table
 with one row per partition -- bounded by the partition count, so it is
 safe to broadcast -- whose running sum gives every partition its offset.
-A row's key is its partition offset plus its position, plus one.
+A row's key is its partition offset plus the rows before it in its
+partition, plus one.
 
 Range partitioning samples its input in a job of its own, so the input is
 persisted while the keys are assigned and computed only once; it is
@@ -45,12 +46,17 @@ def assign_surrogate_key(
     it must be identical apart from the key, so which copy gets which number
     does not change the result. The same input gives the same numbering for
     any partitioning. The key is the first output column.
+
+    Exact copies are collapsed first (a partial aggregation, so even a huge
+    group of copies shrinks map-side); each distinct row then reserves one
+    key per copy, and the copies are restored with consecutive keys.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row_id = "__row_id"
+    row_id, copies = "__row_id", "__copies"
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    staged = distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
             staged.repartitionByRange(parts, *order_by)
@@ -60,10 +66,13 @@ def assign_surrogate_key(
         )
     finally:
         staged.unpersist()
-    pinned = spark.read.parquet(path)
-    part = F.shiftright(F.col(row_id), _POSITION_BITS)
-    position = F.col(row_id).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    counts = pinned.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    pinned = spark.read.parquet(path).withColumn(
+        "__part", F.shiftright(F.col(row_id), _POSITION_BITS)
+    )
+    # keys taken by earlier rows of the same range partition (one group per partition)
+    earlier = Window.partitionBy("__part").orderBy(row_id).rowsBetween(Window.unboundedPreceding, -1)
+    placed = pinned.withColumn("__before", F.coalesce(F.sum(copies).over(earlier), F.lit(0)))
+    counts = pinned.groupBy("__part").agg(F.sum(copies).alias("__rows"))
     offsets = counts.select(
         "__part",
         F.coalesce(
@@ -73,6 +82,8 @@ def assign_surrogate_key(
             F.lit(0),
         ).alias("__offset"),
     )
-    keyed = pinned.withColumn("__part", part).join(F.broadcast(offsets), "__part")
-    key = (F.col("__offset") + position + F.lit(1)).cast("bigint").alias(name)
+    keyed = placed.join(F.broadcast(offsets), "__part").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1))
+    )
+    key = (F.col("__offset") + F.col("__before") + F.col("__copy") + F.lit(1)).cast("bigint").alias(name)
     return keyed.select(key, *[F.col(c) for c in df.columns])
