@@ -132,3 +132,24 @@ def test_ingest_csv_fails_on_malformed_and_full_refresh_replaces(spark, scratch_
     store.full_refresh(rows, "bronze", "erp_loc_a101")
     store.full_refresh(rows.limit(1), "bronze", "erp_loc_a101")
     assert store.read("bronze", "erp_loc_a101").count() == 1
+
+
+def test_silver_refreshes_are_independent(spark, scratch_dir):
+    src = _raw_extracts(scratch_dir)
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
+    warehouse.load_bronze(spark, store, src, "r1")
+    warehouse.load_silver(spark, store, as_of, loaded_at, "r1")
+    before = store.current_versions("silver")
+    # a raw table whose committed contents no longer fit the cleaning job
+    broken = spark.createDataFrame([("x",)], "cid string")
+    store.full_refresh(broken, "bronze", "erp_loc_a101")
+    with pytest.raises(warehouse.RefreshFailed) as failure:
+        warehouse.load_silver(spark, store, as_of, loaded_at, "r2")
+    statuses = {o["table_name"]: o["status"] for o in failure.value.audit}
+    assert statuses["erp_loc_a101"] == "FAILED"
+    assert sum(s == "OK" for s in statuses.values()) == 5
+    after = store.current_versions("silver")
+    assert after["erp_loc_a101"].version == before["erp_loc_a101"].version
+    assert after["crm_cust_info"].version != before["crm_cust_info"].version
+    assert store.read("silver", "erp_loc_a101").count() == 1
