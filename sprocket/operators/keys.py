@@ -52,15 +52,19 @@ def assign_surrogate_key(
     key per copy, and the copies are restored with consecutive keys.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_id, copies = "__row_id", "__copies"
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
     staged = distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Without an explicit count, adaptive execution may merge adjacent
+        # ranges of a small input; merged ranges keep their order.
+        ranged = (
+            staged.repartitionByRange(num_partitions, *order_by) if num_partitions
+            else staged.repartitionByRange(*order_by)
+        )
         (
-            staged.repartitionByRange(parts, *order_by)
-            .sortWithinPartitions(*order_by)
+            ranged.sortWithinPartitions(*order_by)
             .withColumn(row_id, F.monotonically_increasing_id())
             .write.parquet(path)
         )
