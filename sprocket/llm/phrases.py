@@ -95,7 +95,8 @@ def remove_repeated_phrases(docs: DataFrame, width: int = WINDOW, core: int = CO
     Earlier means a smaller ``doc_id``, or the same document and an earlier start.
     Windows are judged on the input. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the other words joined by single spaces. Words are parted by white space. A
-    null text has no words. Ids are expected to be unique.
+    null text has no words. Ids are expected to be unique; rows
+    without one are left out.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,10 +176,11 @@ def covered(firsts: np.ndarray, part: col.Slice, width: int) -> np.ndarray:
 def find_repeats(docs: DataFrame, symbols: Symbols, cut: Callable, compare: Callable[[pa.Table], pa.RecordBatch], width: int, core: int, often: int) -> DataFrame:
     """``doc_id``, ``text``, ``copies``, ``first_id``, ``runs`` and ``kept`` of every document.
 
-    Texts that occur several times are searched once. ``compare`` gets the passages of
+    Texts that occur several times are searched once. Rows without an id are left out. ``compare`` gets the passages of
     whole groups and returns the ranges of window starts that are to stay.
     """
-    docs = docs.select("doc_id", "text")
+    # with ids that are never null, all joins below read one shuffle of the texts
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     same = texts_once(docs).checkpoint()
     once = docs.join(same.where("doc_id = first_id").select("doc_id"), "doc_id")
     runs = recurring(once, symbols, width, core, often)
