@@ -51,7 +51,9 @@ def recurring(docs: DataFrame, symbols: Symbols, width: int, core: int, often: i
             yield pa.record_batch([part.batch.column("doc_id").take(pa.array(rows)), pa.array(anchor.view(np.int64)), pa.array(packed)], ["doc_id", "anchor", "packed"])
 
     found = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long, packed long")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", (F.col("n") > often).alias("hot"))
+    # grouped by a struct, the counts are not yet dealt out as the join needs them; only a
+    # join between two fresh shuffles can be split where an anchor is frequent
+    again = found.groupBy(F.struct("anchor").alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key.anchor", (F.col("n") > often).alias("hot"))
     return found.join(again, "anchor").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("packed", "anchor", "hot"))).alias("runs"))
 
 
