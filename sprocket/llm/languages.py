@@ -156,7 +156,7 @@ def identify(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> D
             letters = [part.batch.column("doc_id"), lettered(part), *word_scores(part, shared.value)] if model_size else [part.batch.column("doc_id"), lettered(part), np.zeros((0, 1), np.float32), np.zeros(0, int), np.zeros(len(part.offsets), int)]
             held.append(letters)
             room += len(part.data)
-            if room > 32 << 20:
+            if room > 12 << 20:
                 yield decoded(held)
                 held, room = [], 0
         if held:
