@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from sprocket.llm import benchmarks, languages, mixing, near_duplicates, personal_data
 from sprocket.session import require_checkpoint_dir
 
-#: A document must have this share of its letters in one language.
-LEAST_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language, or without one that holds half of their letters."""
+    """Drop documents in no known language; the others get theirs as ``lang`` where it is missing."""
     require_checkpoint_dir(spark)
-    found = languages.identify(docs, languages.learn(docs))
-    kept = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = languages.identify(docs, languages.learn(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
+    named = docs.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
