@@ -9,17 +9,19 @@ same inputs always give the same results.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.operators import cleanse
 from sprocket.operators.keys import assign_surrogate_key as _assign_key
-from sprocket.plans import analytics, checks, explore, gold, reports, silver, warehouse
+from sprocket.plans import analytics, checks, explore, gold, insights, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
 from sprocket.streaming import sales as sales_stream
 from sprocket.sinks.tables import TableStore, new_version
 from sprocket.sources.raw import RawTables, read_raw_parquet, read_raw_table
+from sprocket.sources.schemas import RAW_TABLES
 
 # Reporting date and load time of the named jobs.
 AS_OF = dt.date(2025, 7, 1)
@@ -163,7 +165,19 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_sales()
+    """Store the fact by order year, together with the dimensions its keys refer to; return it as stored."""
+    return warehouse.stored_gold(_store_gold(spark, source_dir))["fact_sales"]
+
+
+def _store_gold(spark: SparkSession, source_dir: str) -> TableStore:
+    store = warehouse_store(spark)
+    warehouse.build_gold(spark, store, new_version(), _silver(spark, source_dir))
+    return store
+
+
+def sales_by_order_year_range(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2023) -> DataFrame:
+    """Yearly sales of a range of years; of the stored fact, only those years are read."""
+    return analytics.sales_by_year(warehouse.stored_years(_store_gold(spark, source_dir), first_year, last_year))
 
 
 # -- quality checks -----------------------------------------------------------
@@ -379,21 +393,52 @@ def spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- report marts -------------------------------------------------------------
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_report(_star(spark, source_dir), AS_OF)
+    """The per-customer report, published as the view ``customer_report``."""
+    return warehouse.publish_view(reports.customer_report(_star(spark, source_dir), AS_OF), "customer_report")
+
+
+def customer_report_extended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-customer report with the months between first and last order."""
+    return reports.customer_report(_star(spark, source_dir), AS_OF, extended=True)
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_report(_star(spark, source_dir), AS_OF)
+    """The per-product report, published as the view ``product_report``."""
+    return warehouse.publish_view(reports.product_report(_star(spark, source_dir), AS_OF), "product_report")
 
 
 def product_report_extended(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_report(_star(spark, source_dir), AS_OF, extended=True)
 
 
+# -- questions across layers ----------------------------------------------------
+def product_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.product_profit_by_year(clean_sales(spark, source_dir), clean_products(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_retention(clean_sales(spark, source_dir), _raw(spark, source_dir, "crm_cust_info"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.products_bought_together(_raw(spark, source_dir, "crm_sales_details"), clean_products(spark, source_dir))
+
+
+def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw against modelled sales per order year."""
+    raw = _raw(spark, source_dir, "crm_sales_details")
+    cleaned = silver.clean_sales_lines(raw.withColumn("raw_sales", F.col("sls_sales")))
+    lines = cleaned.select("sls_prd_key", "sls_cust_id", F.col("raw_sales").alias("sls_sales"), F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("amount"))
+    star = _star(spark, source_dir)
+    return insights.reconcile_sales(lines, star.customer_rows(), star.product_rows())
+
+
 # -- layer refreshes ------------------------------------------------------------
 def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of the six raw tables as read back."""
-    return warehouse.verify_load(_raw_all(spark, source_dir).as_dict())
+    """Load the six raw tables, then count the rows of each as stored."""
+    store = warehouse_store(spark)
+    warehouse.load_bronze_tables(store, _raw_all(spark, source_dir), new_version())
+    return warehouse.verify_load(store.read_layer("bronze", RAW_TABLES))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,17 +467,23 @@ def _raw_sales_files(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/crm_sales_details*.parquet"
 
 
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    # One target and checkpoint for each source folder, so a later call goes on where the last one stopped.
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{warehouse_store(spark).root}/streams/{name}-{source}"
+
+
 def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the raw sales lines through cleaning into a fresh cleaned sales table."""
-    run = f"{warehouse_store(spark).root}/streams/{new_version()}"
+    """Append the raw sales lines that have arrived since the last call to the cleaned sales table."""
+    root = _stream_root(spark, source_dir, "cleaned")
     return sales_stream.stream_sales_to_silver(
-        spark, _raw_sales_files(source_dir), f"{run}/crm_sales_details", f"{run}/_checkpoint"
+        spark, _raw_sales_files(source_dir), f"{root}/crm_sales_details", f"{root}/_checkpoint"
     )
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the raw sales lines into continuously published monthly totals."""
-    run = f"{warehouse_store(spark).root}/streams/{new_version()}"
+    """Add the raw sales lines that have arrived since the last call to the published monthly totals."""
+    root = _stream_root(spark, source_dir, "monthly")
     return sales_stream.stream_monthly_sales(
-        spark, _raw_sales_files(source_dir), TableStore(spark, run), f"{run}/_checkpoint"
+        spark, _raw_sales_files(source_dir), TableStore(spark, root), f"{root}/_checkpoint"
     )

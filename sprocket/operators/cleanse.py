@@ -121,7 +121,8 @@ def repair_int_dates(df: DataFrame, cols: str | Iterable[str]) -> DataFrame:
 
 
 def _money(value: Column, precision: int = 10, scale: int = 2) -> Column:
-    return value.try_cast(f"decimal({precision},{scale})")
+    # a value that does not fit fails the job instead of losing revenue
+    return value.cast(f"decimal({precision},{scale})")
 
 
 def repaired_amount(amount: Column, qty: Column, price: Column) -> Column:

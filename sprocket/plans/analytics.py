@@ -22,7 +22,7 @@ RUNNING_TOTAL = "decimal(30,2)"
 
 
 def dated_lines(g: StarSchema, product: Sequence[str] = (), customer: Sequence[str] = ()) -> DataFrame:
-    """Fact lines with a non-NULL order date (the filter reaches the scan)."""
+    """Fact lines with a non-NULL order date (known once dates are repaired, so after the scan)."""
     return g.lines(product=product, customer=customer).where(F.col("order_date").isNotNull())
 
 

@@ -1,28 +1,24 @@
-"""DuckDB SQL stating what each query returns, one file per query, over the six raw tables as views.
+"""DuckDB SQL stating what a query returns, one file for each query.
 
-Each query's file holds only its final SELECT; ``_layers.sql`` defines the
-cleaned layer and the star schema as common table expressions in front of
-it. The files state what each query returns in plain SQL and are used by
-the tests to check the Spark jobs.
+The SQL reads raw tables, cleaned tables (the raw names after ``clean_``) or the star
+schema (``dim_customers``, ``dim_products``, ``fact_sales``) as views of those names.
 """
 
 from __future__ import annotations
 
-from functools import cache
 from importlib import resources
 
 
-@cache
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    files = resources.files(__package__).iterdir()
-    return sorted(f.name[:-4] for f in files if f.name.endswith(".sql") and not f.name.startswith("_"))
+    return sorted(f.name[:-4] for f in resources.files(__package__).iterdir() if f.name.endswith(".sql"))
+
+
+def over_raw_tables() -> list[str]:
+    """Names of the queries whose SQL reads raw tables only."""
+    return [name for name in available() if not any(x in reference_sql(name) for x in ("clean_", "dim_", "fact_sales"))]
 
 
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for one query: shared layers, then its SELECT."""
-    return _read("_layers") + "\n" + _read(name)
+    """The statement of one query."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

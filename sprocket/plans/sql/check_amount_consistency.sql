@@ -1,4 +1,4 @@
-SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM s_sales
+SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM clean_crm_sales_details
 WHERE sls_sales <> sls_quantity * sls_price OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
    OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
 ORDER BY sls_sales ASC NULLS FIRST

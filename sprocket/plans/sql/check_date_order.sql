@@ -1,2 +1,2 @@
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price
-FROM s_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+FROM clean_crm_sales_details WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt

@@ -1 +1 @@
-SELECT prd_cost FROM s_prd WHERE prd_cost < 0 OR prd_cost IS NULL
+SELECT prd_cost FROM clean_crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL

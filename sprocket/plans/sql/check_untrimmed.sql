@@ -1 +1 @@
-SELECT prd_nm FROM s_prd WHERE prd_nm <> trim(prd_nm, ' ')
+SELECT prd_nm FROM clean_crm_prd_info WHERE prd_nm <> trim(prd_nm, ' ')

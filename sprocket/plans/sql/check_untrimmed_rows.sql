@@ -1,2 +1,2 @@
-SELECT DISTINCT * FROM s_cat
+SELECT DISTINCT * FROM clean_erp_px_cat_g1v2
 WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')

@@ -20,5 +20,5 @@ FROM (
          CAST(sum(f.quantity) AS BIGINT) AS total_qty_sold,
          max(f.order_date) AS last_order_date,
          CAST(12 * (year(max(f.order_date)) - year(min(f.order_date))) + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS lifespan_months
-  FROM dated f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  FROM (SELECT * FROM fact_sales WHERE order_date IS NOT NULL) f LEFT JOIN dim_products p ON f.product_key = p.product_key
   GROUP BY p.product_key, p.product_name, p.category, p.subcategory)

@@ -19,7 +19,7 @@ FROM (
               AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS product_sales_avg
   FROM (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,
                CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS current_sales
-        FROM dated f LEFT JOIN dim_products p ON f.product_key = p.product_key
+        FROM (SELECT * FROM fact_sales WHERE order_date IS NOT NULL) f LEFT JOIN dim_products p ON f.product_key = p.product_key
         GROUP BY 1, 2)
   WINDOW w AS (PARTITION BY product_name))
 ORDER BY product_name ASC NULLS FIRST, order_year

@@ -1 +1 @@
-SELECT DISTINCT prd_line FROM s_prd
+SELECT DISTINCT prd_line FROM clean_crm_prd_info

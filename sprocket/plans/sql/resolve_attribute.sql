@@ -1,3 +1,3 @@
 SELECT c.cst_id, c.cst_gender AS crm_gender, d.gen AS erp_gender,
        CASE WHEN c.cst_gender <> 'Unknown' THEN c.cst_gender ELSE coalesce(d.gen, 'Unknown') END AS gender
-FROM s_cust c LEFT JOIN s_demo d ON c.cst_key = d.cid
+FROM clean_crm_cust_info c LEFT JOIN clean_erp_cust_az12 d ON c.cst_key = d.cid

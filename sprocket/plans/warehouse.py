@@ -126,7 +126,7 @@ def load_bronze(
             written.append(w)
             outcome.update(status="OK", rows_loaded=w.rows, rows_rejected=bad)
         except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}"[:2000])
+            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
         outcome["seconds"] = round(time.monotonic() - start, 3)
         outcomes.append(outcome)
     if keep_rejects:
@@ -149,7 +149,7 @@ def load_bronze_tables(store: TableStore, raw: RawTables, run_id: str) -> list[d
             written.append(w)
             outcome.update(status="OK", rows_loaded=w.rows)
         except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}"[:2000])
+            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
         outcome["seconds"] = round(time.monotonic() - start, 3)
         outcomes.append(outcome)
     return _finish_layer(store, "bronze", run_id, outcomes, written)
@@ -177,7 +177,7 @@ def load_silver(
             written.append(w)
             outcome.update(status="OK", rows_loaded=w.rows)
         except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}"[:2000])
+            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
         outcome["seconds"] = round(time.monotonic() - start, 3)
         outcomes.append(outcome)
     return _finish_layer(store, "silver", run_id, outcomes, written)
@@ -188,8 +188,8 @@ def stored_silver(store: TableStore) -> SilverTables:
     return SilverTables(**tables)
 
 
-def build_gold(spark: SparkSession, store: TableStore, run_id: str) -> list[dict]:
-    """Build and store both dimensions and the fact as one commit.
+def build_gold(spark: SparkSession, store: TableStore, run_id: str, cleaned: SilverTables | None = None) -> list[dict]:
+    """Build and store both dimensions and the fact as one commit, from ``cleaned`` or the committed cleaned layer.
 
     The dimensions are written first and the fact looks its keys up in the
     written dimensions, so fact keys always refer to the stored rows. The
@@ -197,7 +197,7 @@ def build_gold(spark: SparkSession, store: TableStore, run_id: str) -> list[dict
     """
     store.ensure_databases(LAYERS)
     outcomes, written = [], []
-    star = StarSchema.from_silver(stored_silver(store))
+    star = StarSchema.from_silver(cleaned or stored_silver(store))
     steps = (
         ("dim_customers", lambda: star.dim_customers()),
         ("dim_products", lambda: star.dim_products()),
@@ -212,15 +212,15 @@ def build_gold(spark: SparkSession, store: TableStore, run_id: str) -> list[dict
         outcome = {"table_name": table, "rows_loaded": None, "error": None}
         try:
             if table == "fact_sales":
-                # stored partitioned by order year, so year-bounded reads prune files
-                fact = build().withColumn(FACT_PARTITION, F.year("order_date"))
+                # rows of a year are gathered first, so a year has few files; a large year is split over tasks
+                fact = build().withColumn(FACT_PARTITION, F.year("order_date")).hint("rebalance", FACT_PARTITION)
                 w = store.write(fact, "gold", table, partition_by=[FACT_PARTITION])
             else:
                 w = store.write(build(), "gold", table)
             written.append(w)
             outcome.update(status="OK", rows_loaded=w.rows)
         except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}"[:2000])
+            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
         outcome["seconds"] = round(time.monotonic() - start, 3)
         outcomes.append(outcome)
     result = _finish_layer(store, "gold", run_id, outcomes, written, all_or_nothing=True)
@@ -247,6 +247,14 @@ def stored_star(store: TableStore) -> StarSchema:
     return StarSchema.from_gold(gold["dim_customers"], gold["dim_products"], gold["fact_sales"])
 
 
+def stored_years(store: TableStore, first_year: int, last_year: int) -> StarSchema:
+    """The committed star schema with the fact of the given order years; other years are not read."""
+    gold = stored_gold(store)
+    fact = store.read("gold", "fact_sales").where(F.col(FACT_PARTITION).between(first_year, last_year))
+    fact = fact.select([F.col(f.name) for f in GOLD_SCHEMAS["fact_sales"]])
+    return StarSchema.from_gold(gold["dim_customers"], gold["dim_products"], fact)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or redefine a named session view other queries read."""
     df.createOrReplaceTempView(name)

@@ -33,7 +33,7 @@ def local_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not get_checkpoint_dir(spark):
+    if checkpoint_dir:
         set_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
@@ -52,7 +52,6 @@ def get_checkpoint_dir(spark: SparkSession) -> str | None:
 
 def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Name the checkpoint folder; on a cluster it must be on a shared file system."""
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
 
 

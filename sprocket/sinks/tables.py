@@ -13,8 +13,8 @@ Layout::
     {root}/_manifests/{layer}/commit={version}/part-*.json
     {root}/_audit/part-*.parquet
 
-Versions sort by time, so the current version of a table is the one named
-by its newest commit. The catalog (``{layer}.{table}``) is repointed after
+Commits sort by time, and the current version of a table is the one that its
+newest commit names. The catalog (``{layer}.{table}``) is repointed after
 every commit for SQL readers within a session.
 """
 
@@ -132,14 +132,14 @@ class TableStore:
     def current_versions(self, layer: str) -> dict[str, Written]:
         """The committed version of every table of a layer (small metadata read)."""
         try:
-            manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_dir(layer))
+            manifests = self.spark.read.schema(T.StructType([*MANIFEST_SCHEMA, T.StructField("commit", T.StringType())])).json(self._manifest_dir(layer))
         except Exception as exc:  # no commit yet for this layer
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return {}
             raise
         latest = (
             manifests.groupBy("table_name")
-            .agg(F.max_by(F.struct("version", "rows"), "version").alias("v"))
+            .agg(F.max_by(F.struct("version", "rows"), "commit").alias("v"))
             .select("table_name", "v.version", "v.rows")
         )
         return {r.table_name: Written(layer, r.table_name, r.version, r.rows) for r in latest.collect()}

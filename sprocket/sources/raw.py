@@ -31,29 +31,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the session's task slots when it yields fewer splits.
-
-    A file that cannot be split (one Parquet row group, a compressed text
-    file) is read by one task, so all per-row work of its first stage would
-    run on one core. When the scan has fewer splits than task slots, its rows
-    are spread round-robin; a large table read as many splits is left as it
-    is, since spreading it would be a full shuffle for nothing.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. Spark Connect): read as is
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
-
-
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One raw table stored as ``{source_dir}/{table}.parquet``, in its declared schema."""
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    return conform(spread_small_scan(df), table)
+    return conform(df, table)
 
 
 def read_raw_parquet(spark: SparkSession, source_dir: str) -> RawTables:

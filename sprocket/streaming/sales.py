@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sprocket.plans.explore import TOTAL
 from sprocket.plans.silver import clean_sales_lines
-from sprocket.sinks.tables import TableStore, Written
+from sprocket.sinks.tables import TableStore
 from sprocket.sources.schemas import RAW_SCHEMAS
 
 CLEAN_SALES_COLUMNS = (
@@ -98,11 +98,9 @@ def stream_monthly_sales(
     totals = monthly_totals(cleaned_sales_stream(raw_sales_stream(spark, source, max_files_per_trigger)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The version is named by the batch id, so a replayed batch rewrites
-        # the same version instead of adding another one.
-        version = f"batch-{batch_id:012d}"
-        written = store.write(batch, MONTHLY_LAYER, MONTHLY_TABLE, version=version)
-        store.commit(MONTHLY_LAYER, [Written(MONTHLY_LAYER, MONTHLY_TABLE, version, written.rows)])
+        # Each batch holds the complete totals, so a replayed one may be published
+        # again; readers keep the version that they have opened.
+        store.full_refresh(batch, MONTHLY_LAYER, MONTHLY_TABLE)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -20,6 +20,13 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def register(con: duckdb.DuckDBPyConnection, name: str, df: DataFrame) -> None:
+    """A Spark result as a DuckDB table."""
+    con.register("arriving", df.toArrow())
+    con.execute(f"CREATE TABLE {name} AS SELECT * FROM arriving")
+    con.unregister("arriving")
+
+
 def _norm(value, float_digits: int):
     if value is None:
         return None
