@@ -7,20 +7,45 @@ list values for a person to read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprocket.functions.calendar import date_lit
 from sprocket.functions.text import map_code, strip_spaces
 
 
-def _any(conditions):
-    out = None
-    for c in conditions:
-        out = c if out is None else (out | c)
-    return out
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+# Row-wise conditions, shared by the checks and by summaries that count them in one pass.
+def untrimmed(*cols: str) -> Column:
+    return _any(F.col(c) != strip_spaces(F.col(c)) for c in cols)
+
+
+def negative_or_missing(col: str) -> Column:
+    return (F.col(col) < 0) | F.col(col).isNull()
+
+
+def out_of_order(first: str, later: Sequence[str]) -> Column:
+    return _any(F.col(first) > F.col(c) for c in later)
+
+
+def bad_int_date(col: str, digits: int = 8) -> Column:
+    return (F.col(col) <= 0) | (F.length(F.col(col).cast("string")) != digits)
+
+
+def inconsistent_amount(amount: str, qty: str, price: str) -> Column:
+    a, q, p = F.col(amount), F.col(qty), F.col(price)
+    return (a != q * p) | a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+
+
+def outside(col: str, low: dt.date, high: dt.date) -> Column:
+    return (F.col(col) < date_lit(low)) | (F.col(col) > date_lit(high))
 
 
 def check_primary_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -32,12 +57,12 @@ def check_primary_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 
 def check_untrimmed(df: DataFrame, col: str) -> DataFrame:
     """Values with leading or trailing spaces, one row per offending row."""
-    return df.where(F.col(col) != strip_spaces(F.col(col))).select(col)
+    return df.where(untrimmed(col)).select(col)
 
 
 def check_non_negative(df: DataFrame, col: str) -> DataFrame:
     """Values below zero or missing, one row per offending row; zero passes."""
-    return df.where((F.col(col) < 0) | F.col(col).isNull()).select(col)
+    return df.where(negative_or_missing(col)).select(col)
 
 
 def profile_distinct(df: DataFrame, col: str) -> DataFrame:
@@ -47,32 +72,24 @@ def profile_distinct(df: DataFrame, col: str) -> DataFrame:
 
 def check_date_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows where ``first`` falls after any of the ``later`` dates; NULL dates pass."""
-    return df.where(_any(F.col(first) > F.col(c) for c in later))
+    return df.where(out_of_order(first, later))
 
 
 def check_int_dates(df: DataFrame, col: str, digits: int = 8) -> DataFrame:
     """Integer dates at most zero or not ``digits`` characters long; 0 shows as NULL."""
-    value = F.col(col)
-    bad = (value <= 0) | (F.length(value.cast("string")) != digits)
-    return df.where(bad).select(F.nullif(value, F.lit(0)).alias(col))
+    return df.where(bad_int_date(col, digits)).select(F.nullif(F.col(col), F.lit(0)).alias(col))
 
 
 def check_amount_consistency(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Distinct (amount, qty, price) triples breaking amount = qty x price, or holding
     a missing or non-positive value; ordered by amount, NULL first."""
-    a, q, p = F.col(amount), F.col(qty), F.col(price)
-    bad = (
-        (a != q * p)
-        | a.isNull() | q.isNull() | p.isNull()
-        | (a <= 0) | (q <= 0) | (p <= 0)
-    )
-    return df.where(bad).select(amount, qty, price).distinct().orderBy(a.asc_nulls_first())
+    bad = df.where(inconsistent_amount(amount, qty, price))
+    return bad.select(amount, qty, price).distinct().orderBy(F.col(amount).asc_nulls_first())
 
 
 def check_date_range(df: DataFrame, col: str, low: dt.date, as_of: dt.date) -> DataFrame:
     """Distinct dates before ``low`` or after ``as_of``."""
-    value = F.col(col)
-    return df.where((value < date_lit(low)) | (value > date_lit(as_of))).select(col).distinct()
+    return df.where(outside(col, low, as_of)).select(col).distinct()
 
 
 def profile_code_mapping(
@@ -84,7 +101,7 @@ def profile_code_mapping(
 
 def check_untrimmed_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct whole rows with leading or trailing spaces in any of ``cols``."""
-    return df.where(_any(F.col(c) != strip_spaces(F.col(c)) for c in cols)).distinct()
+    return df.where(untrimmed(*cols)).distinct()
 
 
 def inspect_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

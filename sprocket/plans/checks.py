@@ -1,13 +1,13 @@
 """The warehouse's twelve data-quality checks and their summary.
 
 Checks that guard an invariant pass when they return no rows; profiles
-list values for a person to read. The summary counts every check's rows
-in one Spark job (one aggregation branch per check).
+list values for a person to read. The summary counts every check's rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +76,41 @@ def run_check(name: str, raw: RawTables, cleaned: SilverTables, as_of: dt.date)
 
 
 def quality_summary(raw: RawTables, cleaned: SilverTables, as_of: dt.date) -> DataFrame:
-    """One row per check: ``check_name`` and ``flagged_rows``, its number of rows."""
+    """One row per check: ``check_name`` and ``flagged_rows``, its number of rows.
+
+    All checks of a table are counted in one pass over it; only repeated keys need a grouping of their own.
+    """
+    distinct = lambda *cols: F.count_distinct(F.struct(*cols))
+    distinct_where = lambda bad, *cols: F.count_distinct(F.when(bad, F.struct(*cols)))
+    amounts = ("sls_sales", "sls_quantity", "sls_price")
+    repeated_keys = quality.check_primary_key(raw.erp_cust_az12, "cid")
+    passes = [
+        (repeated_keys, {"check_primary_key": F.count(F.lit(1))}),
+        (raw.erp_cust_az12, {
+            "check_date_range": distinct_where(quality.outside("bdate", OLDEST_PLAUSIBLE_BIRTH, as_of), "bdate"),
+            "profile_code_mapping": distinct("gen"),
+        }),
+        (raw.crm_sales_details, {"check_int_dates": F.count_if(quality.bad_int_date("sls_due_dt"))}),
+        (raw.erp_px_cat_g1v2, {"profile_subcategories": distinct("subcat")}),
+        (cleaned.crm_prd_info, {
+            "check_untrimmed": F.count_if(quality.untrimmed("prd_nm")),
+            "check_non_negative": F.count_if(quality.negative_or_missing("prd_cost")),
+            "profile_product_lines": distinct("prd_line"),
+        }),
+        (cleaned.crm_sales_details, {
+            "check_date_order": F.count_if(quality.out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"])),
+            "check_amount_consistency": distinct_where(quality.inconsistent_amount(*amounts), *amounts),
+        }),
+        (cleaned.erp_px_cat_g1v2, {
+            "check_untrimmed_rows": distinct_where(quality.untrimmed(*CATEGORY_TEXT_COLUMNS), *cleaned.erp_px_cat_g1v2.columns),
+            "inspect_categories": F.count(F.lit(1)),
+        }),
+    ]
     counts = [
-        run_check(name, raw, cleaned, as_of).agg(F.count(F.lit(1)).alias("flagged_rows"))
-        .select(F.lit(name).alias("check_name"), "flagged_rows")
-        for name in CHECK_NAMES
+        df.agg(*[count.alias(name) for name, count in checks.items()]).unpivot([], list(checks), "check_name", "flagged_rows")
+        for df, checks in passes
     ]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def cleaned_key_check(cleaned: SilverTables) -> DataFrame:

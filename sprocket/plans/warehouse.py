@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,15 @@ from sprocket.plans.checks import quality_summary
 from sprocket.plans.gold import StarSchema
 from sprocket.plans.silver import SILVER_BUILDERS, SilverTables
 from sprocket.sinks.tables import TableStore, Written
-from sprocket.sources.csv import REJECT_SCHEMA, parse_extract
+from sprocket.sources.csv import BAD, REJECT_SCHEMA, parse_extract
 from sprocket.sources.raw import RawTables, conform
 from sprocket.sources.schemas import CLEAN_SCHEMAS, GOLD_SCHEMAS, GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 LAYERS = ("bronze", "silver", "gold")
 FACT_PARTITION = "order_year"
 REJECTS_TABLE = "load_rejects"
-QUALITY_TABLE = "quality_summary"
+QUALITY_TABLE = "_quality"
+GATE_CHECKS = ("check_primary_key", "check_untrimmed", "check_non_negative")
 REPORT_VIEWS = ("customer_report", "product_report")
 
 AUDIT_OUTPUT = T.StructType(
@@ -57,16 +59,25 @@ def _utcnow() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _audit_row(run_id: str, layer: str, outcome: dict) -> tuple:
-    return (
-        run_id, layer, outcome["table_name"], outcome["rows_loaded"], outcome.get("rows_rejected"),
-        outcome["seconds"], outcome["status"], outcome.get("error"), _utcnow(),
-    )
+def _attempt(outcomes: list[dict], written: list[Written], table: str, write: Callable[[dict], Written]) -> None:
+    """Write one table of a layer; its outcome is noted and a failure does not stop the others."""
+    start = time.monotonic()
+    outcome = {"table_name": table, "rows_loaded": None, "rows_rejected": None, "error": None}
+    try:
+        new = write(outcome)
+        written.append(new)
+        outcome.update(status="OK", rows_loaded=new.rows)
+    except Exception as exc:
+        outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
+    outcome["seconds"] = time.monotonic() - start
+    outcomes.append(outcome)
 
 
 def _finish_layer(
-    store: TableStore, layer: str, run_id: str, outcomes: list[dict], written: list[Written], all_or_nothing: bool = False
+    store: TableStore, layer: str, run_id: str, started: float, outcomes: list[dict], written: list[Written],
+    all_or_nothing: bool = False,
 ) -> list[dict]:
+    """Commit what was written, add the outcomes to the audit table, and raise if a table failed."""
     failed = any(o["status"] != "OK" for o in outcomes)
     if failed and all_or_nothing:
         for o in outcomes:
@@ -74,7 +85,11 @@ def _finish_layer(
                 o.update(status="FAILED", rows_loaded=None, error="not committed: another table of the layer failed")
         written = []
     store.commit(layer, written)
-    store.append_audit([_audit_row(run_id, layer, o) for o in outcomes])
+    total = time.monotonic() - started
+    store.append_audit([
+        (run_id, layer, o["table_name"], o["rows_loaded"], o["rows_rejected"], o["seconds"], total, o["status"], o["error"], _utcnow())
+        for o in outcomes
+    ])
     if failed:
         raise RefreshFailed(layer, outcomes)
     return outcomes
@@ -86,9 +101,11 @@ def audit_frame(spark: SparkSession, outcomes: list[dict]) -> DataFrame:
 
 
 def prepare_catalog(store: TableStore) -> None:
-    """Create the three layer databases and declare the raw tables if they are missing."""
+    """Create the three layer databases and declare their tables if they are missing."""
     store.ensure_databases(LAYERS)
     store.ensure_tables("bronze", RAW_SCHEMAS)
+    store.ensure_tables("silver", CLEAN_SCHEMAS)
+    store.ensure_tables("gold", {t: GOLD_SCHEMAS[t] for t in ("dim_customers", "dim_products")})
 
 
 def load_bronze(
@@ -107,52 +124,38 @@ def load_bronze(
     (table, file, line number, raw text) and the good lines are loaded.
     """
     prepare_catalog(store)
+    started = time.monotonic()
     names = {t: f"{t}.csv" for t in RAW_TABLES} | dict(file_names or {})
-    outcomes, written, rejects = [], [], []
+    outcomes, written = [], []
+    rejects = spark.createDataFrame([], REJECT_SCHEMA)
     for table in RAW_TABLES:
-        start = time.monotonic()
-        outcome = {"table_name": table, "rows_loaded": None, "rows_rejected": None, "error": None}
-        try:
-            parsed = parse_extract(spark, f"{source_dir.rstrip('/')}/{names[table]}", RAW_SCHEMAS[table], table)
+        extract = parse_extract(spark, f"{source_dir.rstrip('/')}/{names[table]}", RAW_SCHEMAS[table], table)
+
+        def write(outcome: dict) -> Written:
             checked = Observation(f"bad_{table}_{run_id}")
-            good = parsed.parsed.observe(checked, F.sum(F.col("__bad").cast("long")).alias("bad"))
-            good = good.where(~F.col("__bad")).select(*[f.name for f in RAW_SCHEMAS[table]])
-            w = store.write(good, "bronze", table)
-            bad = int(checked.get["bad"] or 0)
+            lines = extract.flagged().observe(checked, F.count_if(BAD).alias("bad"))
+            new = store.write(lines.where(~F.col(BAD)).drop(BAD), "bronze", table)
+            outcome["rows_rejected"] = bad = checked.get["bad"]
             if bad and not keep_rejects:
                 raise ValueError(f"{bad} malformed line(s) in {names[table]}")
-            if bad:
-                rejects.append(parsed.rejects())
-            written.append(w)
-            outcome.update(status="OK", rows_loaded=w.rows, rows_rejected=bad)
-        except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
-        outcome["seconds"] = round(time.monotonic() - start, 3)
-        outcomes.append(outcome)
+            return new
+
+        _attempt(outcomes, written, table, write)
+        if outcomes[-1]["status"] == "OK" and outcomes[-1]["rows_rejected"]:
+            rejects = rejects.unionByName(extract.rejects())
     if keep_rejects:
-        all_rejects = spark.createDataFrame([], REJECT_SCHEMA)
-        for r in rejects:
-            all_rejects = all_rejects.unionByName(r)
-        written.append(store.write(all_rejects, "bronze", REJECTS_TABLE))
-    return _finish_layer(store, "bronze", run_id, outcomes, written)
+        written.append(store.write(rejects, "bronze", REJECTS_TABLE))
+    return _finish_layer(store, "bronze", run_id, started, outcomes, written)
 
 
 def load_bronze_tables(store: TableStore, raw: RawTables, run_id: str) -> list[dict]:
     """Store already-typed raw tables (e.g. Parquet extracts) as the raw layer."""
     prepare_catalog(store)
+    started = time.monotonic()
     outcomes, written = [], []
     for table, df in raw.as_dict().items():
-        start = time.monotonic()
-        outcome = {"table_name": table, "rows_loaded": None, "error": None}
-        try:
-            w = store.write(conform(df, table), "bronze", table)
-            written.append(w)
-            outcome.update(status="OK", rows_loaded=w.rows)
-        except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
-        outcome["seconds"] = round(time.monotonic() - start, 3)
-        outcomes.append(outcome)
-    return _finish_layer(store, "bronze", run_id, outcomes, written)
+        _attempt(outcomes, written, table, lambda _: store.write(conform(df, table), "bronze", table))
+    return _finish_layer(store, "bronze", run_id, started, outcomes, written)
 
 
 def load_silver(
@@ -163,24 +166,44 @@ def load_silver(
     The six refreshes are independent: a failing one keeps its previous
     contents, the others still commit, and the job raises after auditing.
     """
-    store.ensure_databases(LAYERS)
+    prepare_catalog(store)
+    started = time.monotonic()
     current = store.current_versions("bronze")
     outcomes, written = [], []
     for table, build in SILVER_BUILDERS.items():
-        start = time.monotonic()
-        outcome = {"table_name": table, "rows_loaded": None, "error": None}
-        try:
+
+        def write(_: dict) -> Written:
             if table not in current:
                 raise KeyError(f"bronze.{table} has never been loaded")
             raw = spark.read.parquet(store.version_path("bronze", table, current[table].version))
-            w = store.write(build(conform(raw, table), as_of, loaded_at), "silver", table)
-            written.append(w)
-            outcome.update(status="OK", rows_loaded=w.rows)
-        except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
-        outcome["seconds"] = round(time.monotonic() - start, 3)
-        outcomes.append(outcome)
-    return _finish_layer(store, "silver", run_id, outcomes, written)
+            return store.write(build(conform(raw, table), as_of, loaded_at), "silver", table)
+
+        _attempt(outcomes, written, table, write)
+    return _finish_layer(store, "silver", run_id, started, outcomes, written)
+
+
+def load_times(store: TableStore) -> DataFrame:
+    """What every load of the raw and the cleaned layer did, from the stored audit of all runs.
+
+    One row for each run, layer and table, and one with ``table_name`` 'total' for each run and
+    layer. ``seconds`` are whole seconds; those of a total span the layer's load from start to end.
+    """
+    audit = store.read_audit().where(F.col("layer").isin("bronze", "silver"))
+    whole = lambda seconds: F.floor(seconds).cast("bigint").alias("seconds")
+    tables = audit.select("run_id", "layer", "table_name", "rows_loaded", whole(F.col("seconds")), "status", "error")
+    totals = audit.groupBy("run_id", "layer").agg(
+        F.lit("total").alias("table_name"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+        whole(F.max("layer_seconds")),
+        F.when(F.bool_and(F.col("status") == "OK"), "OK").otherwise("FAILED").alias("status"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    return tables.unionByName(totals)
+
+
+def stored_raw(store: TableStore) -> RawTables:
+    """The committed raw tables."""
+    return RawTables(**store.read_layer("bronze", RAW_TABLES))
 
 
 def stored_silver(store: TableStore) -> SilverTables:
@@ -195,35 +218,25 @@ def build_gold(spark: SparkSession, store: TableStore, run_id: str, cleaned: Sil
     written dimensions, so fact keys always refer to the stored rows. The
     three tables become current together, or none of them does.
     """
-    store.ensure_databases(LAYERS)
+    prepare_catalog(store)
+    started = time.monotonic()
     outcomes, written = [], []
     star = StarSchema.from_silver(cleaned or stored_silver(store))
-    steps = (
-        ("dim_customers", lambda: star.dim_customers()),
-        ("dim_products", lambda: star.dim_products()),
-        ("fact_sales", lambda: StarSchema(
+
+    def write_fact(_: dict) -> Written:
+        stored = StarSchema(
             silver=star.silver,
-            dim_customers=store.spark.read.parquet(_path(written, "dim_customers", store)),
-            dim_products=store.spark.read.parquet(_path(written, "dim_products", store)),
-        ).fact_sales()),
-    )
-    for table, build in steps:
-        start = time.monotonic()
-        outcome = {"table_name": table, "rows_loaded": None, "error": None}
-        try:
-            if table == "fact_sales":
-                # rows of a year are gathered first, so a year has few files; a large year is split over tasks
-                fact = build().withColumn(FACT_PARTITION, F.year("order_date")).hint("rebalance", FACT_PARTITION)
-                w = store.write(fact, "gold", table, partition_by=[FACT_PARTITION])
-            else:
-                w = store.write(build(), "gold", table)
-            written.append(w)
-            outcome.update(status="OK", rows_loaded=w.rows)
-        except Exception as exc:
-            outcome.update(status="FAILED", error=f"{type(exc).__name__}: {exc}")
-        outcome["seconds"] = round(time.monotonic() - start, 3)
-        outcomes.append(outcome)
-    result = _finish_layer(store, "gold", run_id, outcomes, written, all_or_nothing=True)
+            dim_customers=spark.read.parquet(_path(written, "dim_customers", store)),
+            dim_products=spark.read.parquet(_path(written, "dim_products", store)),
+        )
+        # rows of a year are gathered first, so a year has few files; a large year is split over tasks
+        fact = stored.fact_sales().withColumn(FACT_PARTITION, F.year("order_date")).hint("rebalance", FACT_PARTITION)
+        return store.write(fact, "gold", "fact_sales", partition_by=[FACT_PARTITION])
+
+    _attempt(outcomes, written, "dim_customers", lambda _: store.write(star.dim_customers(), "gold", "dim_customers"))
+    _attempt(outcomes, written, "dim_products", lambda _: store.write(star.dim_products(), "gold", "dim_products"))
+    _attempt(outcomes, written, "fact_sales", write_fact)
+    result = _finish_layer(store, "gold", run_id, started, outcomes, written, all_or_nothing=True)
     publish_gold_views(store)
     return result
 
@@ -262,21 +275,25 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_gold_views(store: TableStore) -> None:
-    """Name the committed gold tables as session views other queries read."""
+    """Name the committed gold tables as session views, and the fact in the catalog without its storage column."""
     for table, df in stored_gold(store).items():
         publish_view(df, table)
+    store.publish_columns("gold", "fact_sales", GOLD_SCHEMAS["fact_sales"].names)
 
 
-def publish_reports(store: TableStore, as_of: dt.date) -> dict[str, DataFrame]:
-    """Publish both report marts as named views over the committed star schema."""
+def publish_reports(store: TableStore, as_of: dt.date) -> list[Written]:
+    """Store both report marts over the committed star schema, named in the catalog and as session views."""
     star = stored_star(store)
-    views = {
+    marts = {
         "customer_report": reports.customer_report(star, as_of),
         "product_report": reports.product_report(star, as_of),
     }
-    for name, df in views.items():
-        publish_view(df, name)
-    return views
+    store.ensure_tables("gold", {name: df.schema for name, df in marts.items()})
+    written = [store.write(df, "gold", name) for name, df in marts.items()]
+    store.commit("gold", written)
+    for name in marts:
+        publish_view(store.read("gold", name), name)
+    return written
 
 
 REFRESH_OUTPUT = T.StructType(
@@ -309,12 +326,68 @@ def refresh_warehouse(
         rows.append(("silver", o["table_name"], o["rows_loaded"]))
     for o in build_gold(spark, store, run_id):
         rows.append(("gold", o["table_name"], o["rows_loaded"]))
-    for name, df in publish_reports(store, as_of).items():
-        rows.append(("report", name, df.count()))
-    store.append_audit([(run_id, layer, t, n, None, None, "OK", None, _utcnow()) for layer, t, n in rows if layer == "report"])
+    rows += _reports(store, as_of, run_id)
     return spark.createDataFrame(rows, REFRESH_OUTPUT)
 
 
+def _reports(store: TableStore, as_of: dt.date, run_id: str) -> list[tuple]:
+    started = time.monotonic()
+    rows = [("report", w.table, w.rows) for w in publish_reports(store, as_of)]
+    seconds = time.monotonic() - started
+    store.append_audit([(run_id, layer, t, n, None, None, seconds, "OK", None, _utcnow()) for layer, t, n in rows])
+    return rows
+
+
+def refresh_if_clean(
+    spark: SparkSession, store: TableStore, source_dir: str, as_of: dt.date, loaded_at: dt.datetime, run_id: str
+) -> bool:
+    """Refresh the raw and cleaned layers, then the star schema and reports only if the gate checks pass.
+
+    The counts of all checks are recorded for the run. When one of ``GATE_CHECKS`` flags rows, the
+    star schema and the reports keep their previous contents. Returns whether they were refreshed.
+    """
+    load_bronze(spark, store, source_dir, run_id)
+    load_silver(spark, store, as_of, loaded_at, run_id)
+    flagged = run_quality_checks(store, stored_raw(store), stored_silver(store), as_of, run_id)
+    if flagged.where(F.col("check_name").isin(*GATE_CHECKS) & (F.col("flagged_rows") > 0)).head(1):
+        return False
+    build_gold(spark, store, run_id)
+    _reports(store, as_of, run_id)
+    return True
+
+
+def stored_rows(store: TableStore) -> DataFrame:
+    """Rows that readers find now in every table of the layers and in the reports."""
+    layers = {"bronze": RAW_TABLES, "silver": tuple(CLEAN_SCHEMAS), "gold": GOLD_TABLES, "report": REPORT_VIEWS}
+    counts = [
+        verify_load(store.read_layer("gold" if layer == "report" else layer, tables)).withColumn("layer", F.lit(layer))
+        for layer, tables in layers.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).select("layer", "table_name", "row_count")
+
+
+def column_dictionary(session: SparkSession) -> DataFrame:
+    """Every column of the published tables, read through their catalog names.
+
+    Gives its place, type and number of NULLs, and the number of rows of its table; one pass over each table.
+    """
+    published = {"bronze": RAW_TABLES, "silver": tuple(CLEAN_SCHEMAS), "gold": (*GOLD_TABLES, *REPORT_VIEWS)}
+    parts = []
+    for database, tables in published.items():
+        for table in tables:
+            df = session.table(f"{database}.{table}")
+            columns = [
+                F.struct(
+                    F.lit(name.lower()).alias("column_name"), F.lit(i).alias("position"), F.lit(dtype).alias("data_type"),
+                    F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(name).isNull()).alias("null_count"),
+                )
+                for i, (name, dtype) in enumerate(df.dtypes, 1)
+            ]
+            parts.append(df.agg(F.array(*columns).alias("columns")).select(
+                F.lit(database).alias("database_name"), F.lit(table).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def verify_load(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row counts of loaded tables, repeated rows and rows with NULLs included."""
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t, df in tables.items()]
@@ -324,14 +397,8 @@ def verify_load(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def record_quality_summary(store: TableStore, summary: DataFrame, run_id: str) -> DataFrame:
-    """Store one run's check summary as a new version of the quality table."""
-    stamped = summary.withColumn("run_id", F.lit(run_id))
-    w = store.write(stamped, "silver", QUALITY_TABLE)
-    store.commit("silver", [w])
-    return store.spark.read.parquet(store.version_path("silver", QUALITY_TABLE, w.version))
-
-
 def run_quality_checks(store: TableStore, raw: RawTables, cleaned: SilverTables, as_of: dt.date, run_id: str) -> DataFrame:
-    """Run all checks, store the summary for this run and return it."""
-    return record_quality_summary(store, quality_summary(raw, cleaned, as_of), run_id).drop("run_id")
+    """Run all checks, add their counts to the quality table under the id of this run, and return them."""
+    path = f"{store.root}/{QUALITY_TABLE}"
+    quality_summary(raw, cleaned, as_of).withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(path)
+    return store.spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")

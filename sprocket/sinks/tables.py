@@ -48,6 +48,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("rows_loaded", T.LongType()),
         T.StructField("rows_rejected", T.LongType()),
         T.StructField("seconds", T.DoubleType()),
+        T.StructField("layer_seconds", T.DoubleType()),  # of the whole layer, repeated for each of its tables
         T.StructField("status", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("recorded_at", T.TimestampType()),
@@ -176,10 +177,22 @@ class TableStore:
         for w in written:
             name = f"{layer}.{w.table}"
             path = self.version_path(layer, w.table, w.version)
-            if self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(name):
+            if not (self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(name)):
+                continue
+            if self.spark.catalog.getTable(name).tableType == "VIEW":
+                self._view_columns(name, path, self.spark.table(name).columns)
+            else:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
 
+    def _view_columns(self, name: str, path: str, columns: Sequence[str]) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+
+    def publish_columns(self, layer: str, table: str, columns: Sequence[str]) -> None:
+        """Name the current version in the catalog as a view of these columns, leaving out storage partitions."""
+        path = self.version_path(layer, table, self.current_versions(layer)[table].version)
+        self._view_columns(f"{layer}.{table}", path, columns)
+
     # -- audit ----------------------------------------------------------------
     def append_audit(self, rows: Sequence[tuple]) -> None:
         """Append audit rows (``AUDIT_SCHEMA``); each append is one atomic job."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sprocket.plans import warehouse
 from sprocket.sinks.tables import TableStore
 from sprocket.sources.csv import parse_extract
-from sprocket.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from sprocket.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 CUSTOMER_HEADER = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gender,cst_create_date"
 
@@ -119,6 +119,60 @@ def test_gold_commit_is_all_or_nothing(spark, scratch_dir):
     assert store.read("gold", "dim_customers").count() == 3
 
 
+def test_strict_load_has_no_shuffle_and_keeps_decimals_exact(spark, scratch_dir):
+    # made-up product lines; two costs do not fit two places or ten digits
+    _write(f"{scratch_dir}/p.csv", ["a,b,c,d,e,f,g"] + [f"{i},K,\"n,{cost},R,2020-01-01 00:00:00," for i, cost in enumerate(("1.50", "1.234", "123456789.00", ""))])
+    extract = parse_extract(spark, f"{scratch_dir}/p.csv", RAW_SCHEMAS["crm_prd_info"], "crm_prd_info")
+    assert "Exchange" not in extract.good()._jdf.queryExecution().executedPlan().toString()
+    assert [(r.prd_id, r.prd_nm, str(r.prd_cost)) for r in extract.good().collect()] == [(0, '"n', "1.50"), (3, '"n', "None")]
+    assert [r.line_number for r in extract.rejects().orderBy("line_number").collect()] == [3, 4]
+
+
+def test_a_failing_gold_table_keeps_the_others_too(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
+    warehouse.refresh_warehouse(spark, store, _raw_extracts(scratch_dir), as_of, loaded_at, "r1")
+    before = store.current_versions("gold")
+
+    def broken(_):
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(warehouse.StarSchema, "dim_products", broken)
+    with pytest.raises(warehouse.RefreshFailed):
+        warehouse.build_gold(spark, store, "r2")
+    assert store.current_versions("gold") == before
+
+
+def test_published_names_answer_in_other_sessions(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
+    for run in ("r1", "r2"):
+        warehouse.refresh_warehouse(spark, store, _raw_extracts(scratch_dir), as_of, loaded_at, run)
+    other = spark.newSession()
+    assert other.table("gold.fact_sales").columns == GOLD_SCHEMAS["fact_sales"].names
+    assert other.table("silver.crm_sales_details").count() == 1
+    columns = {(r.database_name, r.table_name, r.column_name): r for r in warehouse.column_dictionary(other).collect()}
+    assert len({key[:2] for key in columns}) == 17
+    end = columns["bronze", "crm_prd_info", "prd_end_dt"]
+    assert (end.position, end.data_type, end.row_count, end.null_count) == (7, "timestamp_ntz", 1, 1)
+
+
+def test_gate_keeps_the_star_schema_when_a_check_flags_rows(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
+    source = _raw_extracts(scratch_dir)
+    assert warehouse.refresh_if_clean(spark, store, source, as_of, loaded_at, "r1")
+    before = store.current_versions("gold")
+    # a made-up second row of the same customer
+    _write(f"{scratch_dir}/erp_cust_az12.csv", ["cid,bdate,gen", "NASCU1,1980-01-01,M", "NASCU1,1980-01-01,F"])
+    assert not warehouse.refresh_if_clean(spark, store, source, as_of, loaded_at, "r2")
+    assert store.current_versions("gold") == before
+    rows = {(r.layer, r.table_name): r.row_count for r in warehouse.stored_rows(store).collect()}
+    assert len(rows) == 17 and rows["bronze", "erp_cust_az12"] == 2 and rows["report", "customer_report"] == 1
+    totals = warehouse.load_times(store).where("table_name = 'total'").collect()
+    assert {(r.run_id, r.layer, r.rows_loaded) for r in totals} == {("r1", "bronze", 6), ("r1", "silver", 6), ("r2", "bronze", 7), ("r2", "silver", 7)}
+
+
 def test_ingest_csv_fails_on_malformed_and_full_refresh_replaces(spark, scratch_dir):
     from sprocket.sources.csv import MalformedExtract, ingest_csv
 
