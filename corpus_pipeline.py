@@ -12,10 +12,14 @@ from sprocket.session import require_checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language; the others get theirs as ``lang`` where it is missing."""
+    """Drop documents in no known language; the others get theirs as ``lang`` where it is missing.
+
+    Rows without a ``doc_id`` are dropped too, as later stages could not tell them apart.
+    """
     require_checkpoint_dir(spark)
     found = languages.identify(docs, languages.learn(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
-    named = docs.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    found = found.select("doc_id", F.col("lang_pred").alias("__lang")).dropDuplicates(["doc_id"])
+    named = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "__lang"))
     return named.select(docs.columns)
 
 
@@ -38,9 +42,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how many ``copies`` of each."""
+    """The documents that the mix takes, with how many ``copies`` of each; this replaces a column of that name."""
     require_checkpoint_dir(spark)
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
+    docs = docs.drop("copies")
     return docs.join(taken, "doc_id").select(*docs.columns, "copies")
 
 
