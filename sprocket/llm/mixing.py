@@ -22,6 +22,8 @@ MOST = 3
 WEIGHTS = (1, 2, 3)
 _STEPS = 64
 _BUCKETS = 4096
+#: Parts that the rows of a source are dealt to when they meet a value of their source.
+_PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -82,14 +84,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     upto = lambda place: F.floor(place * (F.col("rate") - F.floor("rate")) + 0.5)
     at = F.col("before") + F.col("within") + F.col("own")
     copies = (F.floor("rate") + upto(at) - upto(at - 1)).cast("long")
-    placed = placed.select("doc_id", "source", "size", "source_size", "target", "rate", copies.alias("copies")).checkpoint()
+    placed = placed.select("doc_id", "source", "size", "source_size", "target", "rate", copies.alias("copies"), (F.col("bucket") % _PARTS).alias("part")).checkpoint()
 
     # positive where words are missing
     missing = placed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
+    missing = missing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
     able = F.when(F.col("missing") > 0, F.col("copies") < F.ceil("rate")).otherwise(F.col("copies") > F.floor("rate"))
     left = F.abs(F.abs("missing") - F.col("size"))
-    fix = placed.join(missing, "source").where(able & (left < F.abs("missing"))).groupBy("source").agg(
+    fix = placed.join(missing, ["source", "part"]).where(able & (left < F.abs("missing"))).groupBy("source", "part").agg(
         F.min(F.struct(left.alias("left"), F.col("doc_id").alias("doc_id"), F.signum("missing").cast("long").alias("change"))).alias("fix"))
+    fix = fix.groupBy("source").agg(F.min("fix").alias("fix"))
     placed = placed.join(fix.select("source", "fix.doc_id", "fix.change"), ["source", "doc_id"], "left")
     copies = F.col("copies") + F.coalesce("change", F.lit(0))
     return placed.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
