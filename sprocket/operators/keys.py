@@ -1,23 +1,22 @@
 """Dense, reproducible surrogate keys without moving all rows to one task.
 
 A global ``row_number()`` over an unpartitioned window funnels every row
-through a single task. Instead the rows are range-partitioned on the full
-sort key and sorted within each partition; every row then gets an id
-holding its partition index and its position in that partition, and the
-rows are written as a table in the session's checkpoint folder, which
-fixes the ids (range boundaries are sampled and could move between
-evaluations) and cuts the lineage. Each partition's row count is a table
-with one row per partition -- bounded by the partition count, so it is
-safe to broadcast -- whose running sum gives every partition its offset.
-A row's key is its partition offset plus the rows before it in its
-partition, plus one.
+through a single task. Instead the rows are written once with a number of
+their own, range-partitioned on the sort key and that number, and sorted
+within each partition. The number parts rows that are otherwise the same, so
+a large group of copies spreads over several ranges.
 
-Range partitioning samples its input in a job of its own, so the input is
-persisted while the keys are assigned and computed only once; it is
-deterministic, so a partition recomputed after an executor loss is the same.
+Every row then gets an id holding its partition index and its position in
+that partition, and the rows are written again, which fixes the ids (range
+boundaries are sampled and could move between evaluations) and cuts the
+lineage. Each partition's row count is a table with one row per partition --
+bounded by the partition count, so it is safe to broadcast -- whose running
+sum gives every partition its offset. A row's key is the offset of its
+partition plus its position, plus one.
 
-Reading the written table back also gives the planner its true size, so a
-later join can broadcast a small dimension and shuffle a large one.
+Both tables are in the session's checkpoint folder. Reading the written table
+back also gives the planner its true size, so a later join can broadcast a
+small dimension and shuffle a large one.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,48 +44,25 @@ def assign_surrogate_key(
     it must be identical apart from the key, so which copy gets which number
     does not change the result. The same input gives the same numbering for
     any partitioning. The key is the first output column.
-
-    Exact copies are collapsed first (a partial aggregation, so even a huge
-    group of copies shrinks map-side); each distinct row then reserves one
-    key per copy, and the copies are restored with consecutive keys.
     """
     spark = df.sparkSession
-    row_id, copies = "__row_id", "__copies"
+    number, row_id = "__number", "__row_id"
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
-    staged = distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Without an explicit count, adaptive execution may merge adjacent
-        # ranges of a small input; merged ranges keep their order.
-        ranged = (
-            staged.repartitionByRange(num_partitions, *order_by) if num_partitions
-            else staged.repartitionByRange(*order_by)
-        )
-        (
-            ranged.sortWithinPartitions(*order_by)
-            .withColumn(row_id, F.monotonically_increasing_id())
-            .write.parquet(path)
-        )
-    finally:
-        staged.unpersist()
-    pinned = spark.read.parquet(path).withColumn(
-        "__part", F.shiftright(F.col(row_id), _POSITION_BITS)
-    )
-    # keys taken by earlier rows of the same range partition (one group per partition)
-    earlier = Window.partitionBy("__part").orderBy(row_id).rowsBetween(Window.unboundedPreceding, -1)
-    placed = pinned.withColumn("__before", F.coalesce(F.sum(copies).over(earlier), F.lit(0)))
-    counts = pinned.groupBy("__part").agg(F.sum(copies).alias("__rows"))
-    offsets = counts.select(
-        "__part",
-        F.coalesce(
-            F.sum("__rows").over(
-                Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    keyed = placed.join(F.broadcast(offsets), "__part").withColumn(
-        "__copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1))
+    df.withColumn(number, F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
+    rows, order = spark.read.parquet(f"{path}/rows"), [*order_by, F.col(number)]
+    # Without an explicit count, adaptive execution may merge adjacent
+    # ranges of a small input; merged ranges keep their order.
+    ranged = rows.repartitionByRange(num_partitions, *order) if num_partitions else rows.repartitionByRange(*order)
+    (
+        ranged.sortWithinPartitions(*order)
+        .withColumn(row_id, F.monotonically_increasing_id())
+        .drop(number)
+        .write.parquet(f"{path}/ordered")
     )
-    key = (F.col("__offset") + F.col("__before") + F.col("__copy") + F.lit(1)).cast("bigint").alias(name)
-    return keyed.select(key, *[F.col(c) for c in df.columns])
+    placed = spark.read.parquet(f"{path}/ordered").withColumn("__part", F.shiftright(row_id, _POSITION_BITS))
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    position = F.col(row_id).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    key = (F.col("__offset") + position + F.lit(1)).cast("bigint").alias(name)
+    return placed.join(F.broadcast(offsets), "__part").select(key, *[F.col(c) for c in df.columns])
