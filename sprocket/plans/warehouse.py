@@ -11,8 +11,9 @@ contents, since tables are replaced, never appended to.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +24,7 @@ from sprocket.plans import reports
 from sprocket.plans.checks import quality_summary
 from sprocket.plans.gold import StarSchema
 from sprocket.plans.silver import SILVER_BUILDERS, SilverTables
-from sprocket.sinks.tables import TableStore, Written
+from sprocket.sinks.tables import TableStore, Written, new_version
 from sprocket.sources.csv import BAD, REJECT_SCHEMA, parse_extract
 from sprocket.sources.raw import RawTables, conform
 from sprocket.sources.schemas import CLEAN_SCHEMAS, GOLD_SCHEMAS, GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
@@ -34,6 +35,7 @@ REJECTS_TABLE = "load_rejects"
 QUALITY_TABLE = "_quality"
 GATE_CHECKS = ("check_primary_key", "check_untrimmed", "check_non_negative")
 REPORT_VIEWS = ("customer_report", "product_report")
+VERSIONED_TABLES = ("crm_cust_info", "crm_prd_info")  # cleaned by comparing all versions of a key, others row by row
 
 AUDIT_OUTPUT = T.StructType(
     [
@@ -330,6 +332,57 @@ def refresh_warehouse(
     return spark.createDataFrame(rows, REFRESH_OUTPUT)
 
 
+def _has_delivery(store: TableStore, layer: str, tables: Iterable[str], delivery_id: str) -> bool:
+    current = store.current_versions(layer)
+    return all(t in current and any(f.split("-", 2)[2:] == [delivery_id] for f in current[t].folders) for t in tables)
+
+
+def apply_delivery(
+    spark: SparkSession,
+    store: TableStore,
+    delivery: Mapping[str, DataFrame],
+    delivery_id: str,
+    as_of: dt.date,
+    loaded_at: dt.datetime,
+    run_id: str,
+) -> bool:
+    """Add a delivery of new and changed raw rows, given by table name, to all layers.
+
+    Its rows are stored beside the earlier ones, which are neither loaded nor cleaned again, except
+    that the cleaned customers and products are picked anew from all stored versions. A late
+    customer or product may change any earlier line, so the dimensions and the fact are then built
+    from the stored cleaned tables and switch together.
+
+    A delivery is known by its id (letters, digits, ``_``, ``.`` and ``-``). One that is stored
+    already changes nothing, and the result is False; one that failed goes on where it stopped.
+    """
+    if not re.fullmatch(r"[\w.-]+", delivery_id, re.ASCII):
+        raise ValueError(f"not a delivery id: {delivery_id!r}")
+    for layer in ("bronze", "silver"):
+        if _has_delivery(store, layer, delivery, delivery_id):
+            continue
+        started = time.monotonic()
+        outcomes, written = [], []
+        for table, df in delivery.items():
+
+            def write(_: dict) -> Written:
+                version = f"{new_version()}-{delivery_id}"
+                if layer == "bronze":
+                    return store.add(conform(df, table), layer, table, version)
+                if table in VERSIONED_TABLES:
+                    raw = conform(store.read("bronze", table), table)
+                    return store.write(SILVER_BUILDERS[table](raw, as_of, loaded_at), layer, table, version)
+                return store.add(SILVER_BUILDERS[table](conform(df, table), as_of, loaded_at), layer, table, version)
+
+            _attempt(outcomes, written, table, write)
+        _finish_layer(store, layer, run_id, started, outcomes, written, all_or_nothing=True)
+    fact = store.current_versions("gold").get("fact_sales")
+    if fact and fact.version > max(f for w in store.current_versions("silver").values() for f in w.folders):
+        return False
+    build_gold(spark, store, run_id)
+    return True
+
+
 def _reports(store: TableStore, as_of: dt.date, run_id: str) -> list[tuple]:
     started = time.monotonic()
     rows = [("report", w.table, w.rows) for w in publish_reports(store, as_of)]

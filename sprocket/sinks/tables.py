@@ -13,6 +13,9 @@ Layout::
     {root}/_manifests/{layer}/commit={version}/part-*.json
     {root}/_audit/part-*.parquet
 
+Rows added to a table are written to a folder of their own. The version then names all
+its folders in braces, a pattern that Spark's readers expand, so no stored row is copied.
+
 Commits sort by time, and the current version of a table is the one that its
 newest commit names. The catalog (``{layer}.{table}``) is repointed after
 every commit for SQL readers within a session.
@@ -70,6 +73,11 @@ class Written:
     version: str
     rows: int
 
+    @property
+    def folders(self) -> list[str]:
+        """Ids of the folders that make up this version."""
+        return self.version.strip("{}").split(",")
+
 
 class TableStore:
     """Versioned tables of the warehouse layers under ``root`` (a shared file system path)."""
@@ -111,6 +119,14 @@ class TableStore:
         writer.parquet(self.version_path(layer, table, version))
         return Written(layer, table, version, int(observation.get["rows"]))
 
+    def add(self, df: DataFrame, layer: str, table: str, version: str | None = None) -> Written:
+        """Write ``df`` beside the current rows of a table; both make up the new, uncommitted version."""
+        new = self.write(df, layer, table, version)
+        current = self.current_versions(layer).get(table)
+        if current is None:
+            return new
+        return Written(layer, table, f"{{{','.join([*current.folders, new.version])}}}", current.rows + new.rows)
+
     def commit(self, layer: str, written: Sequence[Written]) -> str | None:
         """Make the given versions current together, in one manifest file."""
         if not written:
@@ -179,8 +195,12 @@ class TableStore:
             path = self.version_path(layer, w.table, w.version)
             if not (self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(name)):
                 continue
-            if self.spark.catalog.getTable(name).tableType == "VIEW":
-                self._view_columns(name, path, self.spark.table(name).columns)
+            is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
+            if is_view or len(w.folders) > 1:
+                columns = self.spark.table(name).columns
+                if not is_view:  # a catalog table has one folder; only its name goes, as its files are external
+                    self.spark.sql(f"DROP TABLE {name}")
+                self._view_columns(name, path, columns)
             else:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)

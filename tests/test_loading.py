@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sprocket.plans import warehouse
 from sprocket.sinks.tables import TableStore
 from sprocket.sources.csv import parse_extract
+from sprocket.sources.raw import RawTables
 from sprocket.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 
 CUSTOMER_HEADER = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gender,cst_create_date"
@@ -207,3 +208,45 @@ def test_silver_refreshes_are_independent(spark, scratch_dir):
     assert after["erp_loc_a101"].version == before["erp_loc_a101"].version
     assert after["crm_cust_info"].version != before["crm_cust_info"].version
     assert store.read("silver", "erp_loc_a101").count() == 1
+
+
+def test_a_later_delivery_ends_as_a_full_rebuild(spark, scratch_dir):
+    # made-up rows for the test, the later ones after each bar: a late customer, new versions and a line
+    rows = {
+        "crm_cust_info": "1,CU1,A,Old,S,M,2020-01-01 | 1,CU1,A,New,S,M,2024-08-01 | 2,CU2,B,Late,M,F,",
+        "crm_prd_info": "10,CY-CT-B1,Bike,100,R,2020-01-01,, | 11,CY-CT-B1,Bike 2,110,R,2024-08-01,,",
+        "crm_sales_details": "O1,B1,2,20200105,20200110,20200115,100,1,100 | O2,B1,1,20240805,20240810,20240815,110,1,110",
+        "erp_cust_az12": "NASCU1,1980-01-01,M",
+        "erp_loc_a101": "CU-1,DE",
+        "erp_px_cat_g1v2": "CY_CT,Cycles,City,Yes",
+    }
+
+    def frame(table, lines):
+        names = RAW_SCHEMAS[table].names
+        values = [[x or None for x in line.strip().split(",")[: len(names)]] for line in lines]
+        return spark.createDataFrame(values, ", ".join(f"{n} string" for n in names))
+
+    as_of, loaded_at = dt.date(2025, 7, 1), dt.datetime(2025, 7, 1)
+
+    def build(name, tables):
+        store = TableStore(spark, f"{scratch_dir}/{name}")
+        warehouse.load_bronze_tables(store, RawTables(**tables), "1")
+        warehouse.load_silver(spark, store, as_of, loaded_at, "1")
+        warehouse.build_gold(spark, store, "1")
+        return store
+
+    def lines(store):
+        found = warehouse.stored_star(store).lines(product=("product_name",), customer=("last_name",))
+        return sorted((r.order_number, r.product_name, r.last_name) for r in found.collect())
+
+    split = {t: text.split("|") for t, text in rows.items()}
+    store = build("parts", {t: frame(t, x[:1]) for t, x in split.items()})
+    assert lines(store) == [("O1", "Bike", None)]
+    delivery = {t: frame(t, x[1:]) for t, x in split.items() if x[1:]}
+    assert warehouse.apply_delivery(spark, store, delivery, "second", as_of, loaded_at, "2")
+    assert lines(store) == [("O1", "Bike 2", "Late"), ("O2", "Bike 2", "New")]
+    assert spark.table("silver.crm_sales_details").count() == 2
+    before = [store.current_versions(layer) for layer in warehouse.LAYERS]
+    assert not warehouse.apply_delivery(spark, store, delivery, "second", as_of, loaded_at, "3")
+    assert [store.current_versions(layer) for layer in warehouse.LAYERS] == before
+    assert lines(build("whole", {t: frame(t, x) for t, x in split.items()})) == lines(store)
