@@ -14,10 +14,15 @@ from sprocket.session import require_checkpoint_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language; the others get theirs as ``lang`` where it is missing.
 
-    Rows without a ``doc_id`` are dropped too, as later stages could not tell them apart.
+    Languages are learned from the labelled documents. Without any, only null texts and texts
+    without a letter are dropped, and the others keep their null ``lang``. Rows without a
+    ``doc_id`` are dropped too, as later stages could not tell them apart.
     """
     require_checkpoint_dir(spark)
-    found = languages.identify(docs, languages.learn(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
+    model = languages.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
     found = found.select("doc_id", F.col("lang_pred").alias("__lang")).dropDuplicates(["doc_id"])
     named = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "__lang"))
     return named.select(docs.columns)

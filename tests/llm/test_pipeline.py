@@ -45,6 +45,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch_dir):
     assert all(1 <= r.copies <= 3 for r in out)
 
 
+def test_documents_without_any_label_stay(spark, scratch_dir):
+    docs = documents(spark, [prose(1, 30), None, "", "12 — 3", "漢字", "é"])
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (4, None), (5, None)]
+
+
 def test_pipeline_of_no_documents(spark, scratch_dir):
     documents(spark, ["x"]).limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
