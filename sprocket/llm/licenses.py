@@ -1,13 +1,13 @@
 """Find license statements in documents.
 
 Two ways work together. Fixed phrases are found wherever their words stand one after
-another. Longer notices are found by an exact set-similarity join of the lines of all
-texts with notice templates: a line matches when it contains at least ``threshold`` of
-a template's distinct words. Template words are ordered from the rarest in the corpus
-to the most frequent. A line must hold one of a template's first words in that order
-(prefix filter), have enough words (length filter), and its first match must leave
-enough template words to reach the threshold (positional filter); only then are the
-sets compared.
+another. Longer notices are found by an exact set-similarity join of word windows with
+notice templates: a window matches when it contains at least ``threshold`` of a
+template's distinct words. Windows have twice as many words as the template, so line
+breaks do not matter, and comment marks or a name may stand within a notice. Template
+words are ordered from the rarest in the corpus to the most frequent. A window must hold
+one of a template's first words in that order (prefix filter), so only the words around
+those are compared.
 """
 
 from __future__ import annotations
@@ -81,6 +81,19 @@ def word_counts(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     return counts
 
 
+def _distinct_from(at: np.ndarray, ids: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """Number of distinct ``ids`` in the window of ``width`` words that starts at each place.
+
+    Places are in order; ``begin`` is the first word of the text of each, which no window crosses.
+    """
+    order = np.argsort(ids, kind="stable")
+    last = np.full(len(at), -1)
+    last[order[1:]] = np.where(ids[order[1:]] == ids[order[:-1]], at[order[:-1]], -1)
+    # a word counts for the windows that start after its last occurrence and reach it
+    since = np.searchsorted(at, np.maximum(np.maximum(last, at - width) + 1, begin))
+    return np.cumsum(np.bincount(since, minlength=len(at))) - np.arange(len(at))
+
+
 def find_licenses(
     docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -91,7 +104,7 @@ def find_licenses(
     ``last_word`` (the smallest and largest start of a phrase, else null),
     ``base_labels`` (of phrases), ``labels`` (of phrases and templates), both distinct,
     sorted and joined by commas, and ``score``: 1 with a phrase, else the largest
-    containment of a template in a line that passes the threshold, else 0. Null texts
+    containment of a template in a window that passes the threshold, else 0. Null texts
     count as empty. Phrases and templates are small parameters, held by every task.
     """
     vocabulary = _Vocabulary([*phrases, *templates.values()])
@@ -106,7 +119,8 @@ def find_licenses(
     place = np.full((len(counts) + 1, len(sets)), -1)
     for j, (_, ids) in enumerate(sets):
         place[ids, j] = np.arange(len(ids))
-    prefix = ((place >= 0) & (place <= np.array([len(s) - n for (_, s), n in zip(sets, needed, strict=True)]))).any(1)
+    prefix = (place >= 0) & (place <= np.array([len(s) - n for (_, s), n in zip(sets, needed, strict=True)]))
+    widths = [2 * len(_tokens(t)) for t in templates.values()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in col.slices(batches):
@@ -132,22 +146,18 @@ def find_licenses(
             np.maximum.at(last, rows[at], at - firsts[rows[at]])
             for row in set(rows[at].tolist()):
                 base[row].add(label)
-        # lines: a new one begins with each text and after each line feed
-        breaks = np.union1d(part.offsets[:-1], np.flatnonzero(part.data == 0x0A))
-        line = np.searchsorted(breaks, starts, "right") - 1
-        wanted = np.unique(line[prefix[ids]])
-        begin, end = np.searchsorted(line, wanted), np.searchsorted(line, wanted, "right")
-        for a, b in zip(begin, end, strict=True):
-            found = np.unique(ids[a:b])
-            found = found[found >= 0]
-            here = place[found]
-            for j, (label, template) in enumerate(sets):
-                own = here[:, j][here[:, j] >= 0]
-                if b - a < needed[j] or not len(own) or len(template) - own.min() < needed[j]:
-                    continue
-                if len(own) >= needed[j]:
-                    labels[rows[a]].add(label)
-                    score[rows[a]] = max(score[rows[a]], len(own) / len(template))
+        some = np.flatnonzero(ids >= 0)
+        for j, (label, template) in enumerate(sets):
+            hits = some[prefix[ids[some], j]]
+            if not len(hits):
+                continue
+            at = some[place[ids[some], j] >= 0]
+            at = at[np.searchsorted(hits, at - widths[j], "right") < np.searchsorted(hits, at + widths[j])]
+            held = _distinct_from(at, ids[at], firsts[rows[at]], widths[j])
+            full = held >= needed[j]
+            np.maximum.at(score, rows[at[full]], held[full] / len(template))
+            for row in set(rows[at[full]].tolist()):
+                labels[row].add(label)
         return pa.record_batch([
             part.batch.column("doc_id"), pa.array(np.diff(firsts)), pa.array(n_base),
             pa.array(first, mask=n_base == 0), pa.array(last, mask=n_base == 0),

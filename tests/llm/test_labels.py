@@ -2,6 +2,7 @@
 
 import re
 
+import textwrap
 from rows import documents, odd_texts, prose
 
 from sprocket.llm import languages, licenses, mixing, personal_data, url_filters
@@ -38,7 +39,8 @@ def test_licenses_by_phrase_and_template(spark):
         "Apache License\nVersion 2.0; apache license, version 2", "under the\tmit", "\n".join(mit.split()),
     ]
     got = {r.doc_id: r for r in licenses.find_licenses(documents(spark, texts)).collect()}
-    assert [got[i].labels for i in range(9)] == ["cc-by-nc,mit", "mit", "mit", "", "", "", "apache-2", "", ""]
+        *("x y z\n" + "\n * ".join(textwrap.wrap(licenses.TEMPLATES[x], 72)) + "\nx" for x in ("mit", "gpl", "bsd")), (" x" * 60).join(mit.split()),
+    assert [got[i].labels for i in range(13)] == ["cc-by-nc,mit", "mit", "mit", "", "", "", "apache-2", "", "mit", "mit", "gpl", "bsd", ""]
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].n_words) == (2, 1, 5, 8)
     assert (got[6].n_base, got[6].first_word, got[6].last_word) == (2, 0, 5)
     assert got[1].base_labels == "" and got[1].first_word is None and got[1].score == 1 and 0.9 <= got[2].score < 1
