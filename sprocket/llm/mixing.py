@@ -7,8 +7,8 @@ of its source's multiplier. Newton steps on the dual run side by side for all so
 
 Rates are then rounded into whole copies by systematic sampling along the documents of
 a source from the longest to the shortest, so a source misses its target by less than
-its longest document. One document, as long as what is missing or too much, then gets
-one copy more or less.
+its longest document. What is then missing or too much is made up by one copy more or
+less of as many documents as needed, the longest that fit first, so that few change.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ MOST = 3
 WEIGHTS = (1, 2, 3)
 _STEPS = 64
 _BUCKETS = 4096
-#: Parts that the rows of a source are dealt to when they meet a value of their source.
-_PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -58,6 +56,51 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return each.select("source", "source_size", "target", rate.alias("rate"))
 
 
+def _corrections(classes: DataFrame) -> DataFrame:
+    """How many documents of each size class get one copy more or less, so that the source meets its target.
+
+    ``classes`` has ``source``, ``size``, ``n``, ``target``, ``rate`` and ``ones``, the number of
+    documents rounded up. Adds ``change``, 1 or -1, and ``changed``, the number of documents.
+
+    Sizes are gone through from the longest, each taking as many documents as fit into what
+    is left. One document too many may come closer to the target than all that fit; then it is
+    the last. What a source keeps on the way is one mark for each time that sizes begin or cease
+    to fit whole. What is left halves in between, so marks are few.
+    """
+    taken = F.sum(F.col("size") * (F.floor("rate") * F.col("n") + F.col("ones")))
+    gaps = classes.groupBy("source").agg((F.first("target") - taken).alias("gap"))
+    classes = classes.join(gaps, "source")
+    free = F.when(F.col("gap") < 0, F.col("ones")).when(F.col("rate") > F.floor("rate"), F.col("n") - F.col("ones")).otherwise(F.lit(0))
+    classes = classes.withColumn("free", free.cast("long"))
+
+    mark = "struct<size: bigint, fit: bigint, whole: boolean>"
+    start = F.struct(
+        F.abs("gap").alias("left"), F.lit(False).alias("whole"), F.array().cast(f"array<{mark}>").alias("marks"),
+        F.struct(F.abs("gap").alias("over"), F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("fit")).alias("last"),
+    )
+
+    def step(state: Column, each: Column) -> Column:
+        size, free = each["size"], each["free"]
+        fit = F.least(free, F.floor(state["left"] / size))
+        whole, left = fit == free, state["left"] - fit * size
+        now = F.array(F.struct(size.alias("size"), fit.alias("fit"), whole.alias("whole")).cast(mark))
+        marks = F.when((whole != state["whole"]) | (~whole & (fit > 0)), F.concat(state["marks"], now)).otherwise(state["marks"])
+        over = F.struct((size - left).alias("over"), size.alias("size"), (fit + 1).alias("fit"))
+        last = F.when(~whole & (over["over"] < state["last"]["over"]), over).otherwise(state["last"])
+        return F.struct(left.alias("left"), whole.alias("whole"), marks.alias("marks"), last.alias("last"))
+
+    listed = classes.where("free > 0 AND size > 0").groupBy("source").agg(
+        F.first("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "free")), asc=False).alias("sizes"))
+    plans = listed.select("source", F.aggregate("sizes", start, step).alias("plan"))
+
+    mark_of = F.try_element_at(F.filter("plan.marks", lambda m: m["size"] >= F.col("size")), F.lit(-1))
+    fits = F.when(mark_of["whole"], F.col("free")).when(mark_of["size"] == F.col("size"), mark_of["fit"]).otherwise(F.lit(0))
+    closer = F.col("plan.last.over") < F.col("plan.left")
+    changed = F.when(closer & (F.col("size") == F.col("plan.last.size")), F.col("plan.last.fit")).when(closer & (F.col("size") < F.col("plan.last.size")), F.lit(0)).otherwise(fits)
+    changed = F.when((F.col("size") > 0) & (F.col("free") > 0), changed).otherwise(F.lit(0))
+    return classes.join(plans, "source", "left").withColumn("changed", changed.cast("long")).withColumn("change", F.signum("gap").cast("long")).drop("gap", "free", "plan")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """How often the mix takes each document.
 
@@ -76,24 +119,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     cells = sizes.groupBy("source", "size", "bucket").agg(F.count(F.lit(1)).alias("n"))
     classes = cells.groupBy("source", "size").agg(F.sum("n").alias("n"))
-    classes = classes.withColumn("before", earlier(W.partitionBy("source").orderBy(F.desc("size"))))
+    classes = classes.withColumn("before", earlier(W.partitionBy("source").orderBy(F.desc("size")))).join(sources, "source")
+    upto = lambda place: F.floor(place * (F.col("rate") - F.floor("rate")) + 0.5)
+    classes = classes.withColumn("ones", upto(F.col("before") + F.col("n")) - upto(F.col("before"))).checkpoint()
+    classes = _corrections(classes).drop("n", "ones")
     cells = cells.withColumn("within", earlier(W.partitionBy("source", "size").orderBy("bucket"))).drop("n")
 
     placed = sizes.withColumn("own", F.row_number().over(W.partitionBy("source", "size", "bucket").orderBy("doc_id")))
-    placed = placed.join(cells, ["source", "size", "bucket"]).join(classes.drop("n"), ["source", "size"]).join(sources, "source")
-    upto = lambda place: F.floor(place * (F.col("rate") - F.floor("rate")) + 0.5)
+    placed = placed.join(cells, ["source", "size", "bucket"]).join(classes, ["source", "size"])
     at = F.col("before") + F.col("within") + F.col("own")
-    copies = (F.floor("rate") + upto(at) - upto(at - 1)).cast("long")
-    placed = placed.select("doc_id", "source", "size", "source_size", "target", "rate", copies.alias("copies"), (F.col("bucket") % _PARTS).alias("part")).checkpoint()
-
-    # positive where words are missing
-    missing = placed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    missing = missing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
-    able = F.when(F.col("missing") > 0, F.col("copies") < F.ceil("rate")).otherwise(F.col("copies") > F.floor("rate"))
-    left = F.abs(F.abs("missing") - F.col("size"))
-    fix = placed.join(missing, ["source", "part"]).where(able & (left < F.abs("missing"))).groupBy("source", "part").agg(
-        F.min(F.struct(left.alias("left"), F.col("doc_id").alias("doc_id"), F.signum("missing").cast("long").alias("change"))).alias("fix"))
-    fix = fix.groupBy("source").agg(F.min("fix").alias("fix"))
-    placed = placed.join(fix.select("source", "fix.doc_id", "fix.change"), ["source", "doc_id"], "left")
-    copies = F.col("copies") + F.coalesce("change", F.lit(0))
-    return placed.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
+    up = upto(at) - upto(at - 1)
+    # place among the documents of the same size that were rounded up, or among the others
+    ups = upto(at) - upto(F.col("before"))
+    among = F.when(F.col("change") < 0, ups).otherwise(at - F.col("before") - ups)
+    able = up == F.when(F.col("change") < 0, 1).otherwise(0)
+    copies = F.floor("rate") + up + F.when(able & (among <= F.col("changed")), F.col("change")).otherwise(0)
+    placed = placed.withColumn("copies", copies.cast("long"))
+    return placed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

@@ -1,5 +1,6 @@
 """Languages, licenses, personal data, mixing and URL filters."""
 
+import math
 import re
 
 import textwrap
@@ -85,6 +86,20 @@ def test_mix_meets_targets(spark):
 
 
 def test_full_sources_pass_on_what_they_cannot_take(spark):
+def test_mix_makes_up_for_a_very_long_document(spark):
+    sizes = {"a": [20_000, *[30] * 1000], "b": [9000, 4000, *[7] * 900, *[450] * 20], "c": [5000, 3000, *[11] * 2000]}
+    texts, source = zip(*[("x " * n, name) for name, all_sizes in sizes.items() for n in all_sizes])
+    docs = documents(spark, texts, source=source)
+    for weights in ((1, 2, 3), (3, 1, 2), (1, 1, 9)):
+        rows = mixing.mix_sources(docs, weights).join(docs.select("doc_id", "source"), "doc_id").collect()
+        assert len(rows) == len(texts)
+        for name in sizes:
+            own = [r for r in rows if r.source == name]
+            rate = own[0].target / own[0].source_size
+            assert abs(sum(r.taken for r in own) - own[0].target) <= min(sizes[name]) / 2 + 1e-6
+            assert {r.copies for r in own} <= {int(rate), math.ceil(rate - 1e-9)}
+
+
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 20), ("d", 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert got["b"] == 30 and got["c"] == 60 and got["d"] == 0 and abs(got["a"] - 940) < 1e-6
