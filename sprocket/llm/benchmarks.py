@@ -1,9 +1,10 @@
 """Find benchmark items in documents by SimHash, even if a few words differ.
 
 For each item that shares a word shingle with a text, windows as long as the item slide
-over that place. A window's SimHash is looked up in a multi-index: the fingerprint is cut
-into blocks, and a fingerprint within the radius differs from it by at most
-``radius // blocks`` bits in at least one block, so none within the radius is missed.
+over that place; a text shorter than the item is one window. A window's SimHash is looked
+up in a multi-index: the fingerprint is cut into blocks, and a fingerprint within the
+radius differs from it by at most ``radius // blocks`` bits in at least one block, so none
+within the radius is missed.
 Every window found is then compared with the item by its exact weighted shingles.
 """
 
@@ -86,40 +87,48 @@ class ItemIndex:
             length = pairs[np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts), 1].astype(np.int64)
             for words in np.unique(length).tolist():
                 at = place[length == words]
+                texts = np.unique(rows[at[rows[at] == rows[at + own - 1]]])
+                counts = firsts[texts + 1] - firsts[texts] - own + 1
+                # a shorter text can be as similar as its share of the item's shingles
+                short = (counts < words - own + 1) & (counts / (words - own + 1) >= threshold)
+                windows = [(firsts[texts[short]], counts[short])]
                 spread = np.arange(own - words, 1)
                 starts = np.unique((at[:, None] + spread).ravel())
                 starts = starts[(starts >= 0) & (starts + words <= len(rows))]
                 starts = starts[rows[starts] == rows[starts + words - 1]]
-                for begin in range(0, len(starts), 20_000):
-                    for start, item, likeness in self._match(shingles, starts[begin : begin + 20_000], (own, words), threshold):
-                        row = int(rows[start])
-                        key = (row, item)
-                        if key not in best or likeness > best[key][-1]:
-                            best[key] = (row, self.lengths[own, words]["ids"][item[1]], int(start - firsts[row]), words, likeness)
+                windows.append((starts, np.full(len(starts), words - own + 1)))
+                for starts, counts in windows:
+                    for begin in range(0, len(starts), 20_000):
+                        some = slice(begin, begin + 20_000)
+                        for start, count, item, likeness in self._match(shingles, starts[some], counts[some], (own, words), threshold):
+                            row = int(rows[start])
+                            key = (row, item)
+                            if key not in best or likeness > best[key][-1]:
+                                best[key] = (row, self.lengths[own, words]["ids"][item[1]], int(start - firsts[row]), count + own - 1, likeness)
         yield from best.values()
 
-    def _match(self, shingles: np.ndarray, starts: np.ndarray, key: tuple[int, int], threshold: float) -> Iterator[tuple]:
-        """Windows within the radius of an item whose weighted shingles are similar enough."""
+    def _match(self, shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray, key: tuple[int, int], threshold: float) -> Iterator[tuple]:
+        """Windows of ``counts`` shingles within the radius of an item whose weighted shingles are similar enough."""
         if not len(starts):
             return
-        items, count = self.lengths[key], key[1] - key[0] + 1
+        items, size = self.lengths[key], key[1] - key[0] + 1
         # sums of signs over the shingles of each window, by differences of running sums
-        used = np.unique((starts[:, None] + np.arange(count)).ravel())
+        spread = np.arange(counts.max())
+        used = np.unique((starts[:, None] + spread)[spread < counts[:, None]])
         sums = np.zeros((len(used) + 1, BITS), np.int32)
         np.cumsum(_signs(shingles[used]), axis=0, out=sums[1:])
         at = np.searchsorted(used, starts)
-        prints = np.packbits(sums[at + count] - sums[at] > 0, axis=1)
+        prints = np.packbits(sums[at + counts] - sums[at] > 0, axis=1)
         near = np.bitwise_or.reduce(items["near"][np.arange(prints.shape[1])[None], prints], axis=1)
         window, item = np.nonzero(np.unpackbits(near, axis=1, count=len(items["ids"])))
         distance = _BIT_COUNT[prints[window] ^ items["prints"][item]].sum(1, dtype=np.int64)
         for i in np.flatnonzero(distance <= self.radius).tolist():
-            start = starts[window[i]]
+            start, count = starts[window[i]], int(counts[window[i]])
             bag, other = Counter(shingles[start : start + count].tolist()), items["bags"][item[i]]
-            # both have as many shingles, so the union follows from what they share
             both = sum(min(n, bag[x]) for x, n in other.items() if x in bag)
-            likeness = both / (2 * count - both)
+            likeness = both / (count + size - both)
             if likeness >= threshold:
-                yield start, (key, int(item[i])), likeness
+                yield start, count, (key, int(item[i])), likeness
 
 
 def find_benchmark_items(
@@ -128,7 +137,8 @@ def find_benchmark_items(
     """Where documents hold items of a benchmark.
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``first_word``,
-    ``n_words`` and ``similarity`` of the best window for each item found in a document.
+    ``n_words`` and ``similarity`` of the best window for each item found in a document. A
+    window has as many words as the item, or all words of a shorter document.
     The similarity is the generalised Jaccard similarity of shingles of ``size`` words,
     weighted by their counts; an item of fewer words is one shingle. Letter case (A-Z) and
     punctuation do not count. Texts and items without words, null ones too, match nothing.

@@ -43,13 +43,15 @@ def test_benchmark_items_are_found_despite_small_changes(spark):
     texts = [
         f"{prose(1, 50)} {items[2].upper().replace('É', 'é')}! {prose(2, 50)}", f"{prose(3, 20)} {' '.join(changed)}", f"({items[0]})", items[1], prose(4, 300),
         None, "", " ".join(items[3].split()[:30]), f"{items[1]} {items[1]}",
+        " ".join(items[3].split()[:-1]), " ".join(items[4].split()[9:]), items[2].split(" ", 1)[1],
     ]
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, " ")], "item_id long, text string")
-    want = {(0, 2), (1, 4), (2, 0), (3, 1), (8, 1)}
+    want = {(0, 2), (1, 4), (2, 0), (3, 1), (8, 1), (9, 3), (10, 4), (11, 2)}
     for per_pass in (100, 2):
         got = benchmarks.find_benchmark_items(documents(spark, texts), benchmark, items=per_pass).collect()
         assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert {r.doc_id: r.first_word for r in got}[0] == 50
+    assert {r.doc_id: (r.first_word, r.n_words, r.similarity) for r in got}[9] == (0, 59, 55 / 56)
     assert benchmarks.find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
