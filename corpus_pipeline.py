@@ -11,10 +11,15 @@ from sprocket.llm import benchmarks, languages, mixing, near_duplicates, persona
 from sprocket.session import require_checkpoint_dir
 
 
+#: Least share of a document's letters in a script that a known language uses.
+IN_SCRIPT = 0.05
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language; the others get theirs as ``lang`` where it is missing.
 
-    Languages are learned from the labelled documents. Without any, only null texts and texts
+    Languages are learned from the labelled documents; a text in a script that none of them
+    uses is in no known language. Where nothing could be learned, only null texts and texts
     without a letter are dropped, and the others keep their null ``lang``. Rows without a
     ``doc_id`` are dropped too, as later stages could not tell them apart.
     """
@@ -22,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = languages.learn(docs)
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
+    found = languages.identify(docs, model).where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("in_script") >= IN_SCRIPT))
     found = found.select("doc_id", F.col("lang_pred").alias("__lang")).dropDuplicates(["doc_id"])
     named = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "__lang"))
     return named.select(docs.columns)

@@ -25,16 +25,19 @@ SWITCH = 12.0
 SCRIPT_SHARE = 0.01
 #: Scripts by the first byte of a letter in UTF-8. 0 stands for bytes that tell nothing.
 SCRIPTS = (
-    (1, 0x41, 0x5A), (1, 0x61, 0x7A), (1, 0xC3, 0xCA),  # Latin
-    (2, 0xCD, 0xCF),  # Greek
-    (3, 0xD0, 0xD4),  # Cyrillic
-    (4, 0xD6, 0xD7),  # Hebrew
-    (5, 0xD8, 0xDB),  # Arabic
-    (6, 0xE0, 0xE0),  # Indic and Thai
-    (7, 0xE3, 0xE3),  # Kana
-    (8, 0xE4, 0xE9),  # Han
-    (9, 0xEA, 0xED),  # Hangul
+    (1, 0xD5, 0xD5), (1, 0xDC, 0xDF), (1, 0xE1, 0xE1),  # Armenian, Syriac, Georgian, Ethiopic and others
+    (2, 0x41, 0x5A), (2, 0x61, 0x7A), (2, 0xC3, 0xCA),  # Latin
+    (3, 0xCD, 0xCF),  # Greek
+    (4, 0xD0, 0xD4),  # Cyrillic
+    (5, 0xD6, 0xD7),  # Hebrew
+    (6, 0xD8, 0xDB),  # Arabic
+    (7, 0xE0, 0xE0),  # Indic and Thai
+    (8, 0xE3, 0xE3),  # Kana
+    (9, 0xE4, 0xE9),  # Han
+    (10, 0xEA, 0xED),  # Hangul
 )
+#: First bytes that letters of script 1 share with signs, and the second bytes of these letters.
+FURTHER = ((0xE2, 0xB0, 0xB7), (0xEF, 0xA4, 0xB7), (0xEF, 0xBA, 0xBB), (0xEF, 0xBD, 0xBE), (0xF0, 0x90, 0x9E), (0xF0, 0xA0, 0xB3))
 _SCRIPT = np.zeros(256, np.uint8)
 for _code, _low, _high in SCRIPTS:
     _SCRIPT[_low : _high + 1] = _code
@@ -59,7 +62,11 @@ def _grams(part: col.Slice) -> tuple[np.ndarray, ...]:
     inside = ~col.NOT_LETTER[data]
     grams = (_MIX[0][before] ^ _MIX[1][data] ^ _MIX[2][after])[inside]
     lengths = ends - starts
-    return grams, np.cumsum(lengths) - lengths, _SCRIPT[data[inside]], firsts
+    scripts = _SCRIPT[data]
+    for lead, low, high in FURTHER:
+        at = np.flatnonzero(data == lead)
+        scripts[at[(after[at] >= low) & (after[at] <= high)]] = 1
+    return grams, np.cumsum(lengths) - lengths, scripts[inside], firsts
 
 
 def learn(docs: DataFrame) -> LanguageModel:
@@ -96,11 +103,13 @@ def learn(docs: DataFrame) -> LanguageModel:
     return LanguageModel(names, np.log(grams / grams.sum(0)).astype(np.float32), scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(0), 1))
 
 
-def word_scores(part: col.Slice, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score of every word for every language, its length in bytes, and the first word of each text."""
+def word_scores(part: col.Slice, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Score of every word for every language, its length in bytes, the first word of each text, and its share of letters in a known script."""
     grams, at, scripts, firsts = _grams(part)
     if not len(at):
-        return np.zeros((0, len(model.languages)), np.float32), at, firsts
+        return np.zeros((0, len(model.languages)), np.float32), at, firsts, np.zeros(len(firsts) - 1)
+    bounds = np.append(at, len(grams))[firsts]
+    letters, known = (np.diff(np.append(0, np.cumsum(x))[bounds]) for x in (scripts > 0, model.uses.any(1)[scripts]))
     scores = np.empty((len(at), len(model.languages)), np.float32)
     for i in range(scores.shape[1]):
         scores[:, i] = np.add.reduceat(np.ascontiguousarray(model.scores[:, i])[grams], at)
@@ -109,7 +118,7 @@ def word_scores(part: col.Slice, model: LanguageModel) -> tuple[np.ndarray, np.n
     some = fits.any(1)
     scores[some] = np.where(fits[some], scores[some], scores[some].min(1, keepdims=True) - 2 * SWITCH)
     scores[~some] = 0  # digits, or a script that no known language uses
-    return scores, np.diff(np.append(at, len(grams))), firsts
+    return scores, np.diff(np.append(at, len(grams))), firsts, known / np.maximum(letters, 1)
 
 
 def viterbi(scores: np.ndarray, firsts: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -140,12 +149,14 @@ def viterbi(scores: np.ndarray, firsts: np.ndarray, switch: float = SWITCH) -> n
 
 
 def identify(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every text.
+    """``doc_id``, ``lang_pred``, ``score``, ``spans`` and ``in_script`` of every text.
 
     ``lang_pred`` is the language with most letters, ``score`` its share of them.
     ``spans`` lists the number of the first word (runs of letters and digits) and the
-    language of each span. Null texts, texts without a letter, and all texts when no
-    language was learned are ``und`` with score 0 and no spans.
+    language of each span. ``in_script`` is the share of letters in a script that a learned
+    language uses; where it is near 0, ``lang_pred`` says nothing. Null texts, texts without
+    a letter, and all texts when no language was learned are ``und`` with score 0, no spans
+    and ``in_script`` 0.
     """
     names = np.array([*model.languages, UNKNOWN])
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -153,7 +164,7 @@ def identify(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> D
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, room = [], 0
         for part in col.slices(batches):
-            letters = [part.batch.column("doc_id"), lettered(part), *word_scores(part, shared.value)] if model_size else [part.batch.column("doc_id"), lettered(part), np.zeros((0, 1), np.float32), np.zeros(0, int), np.zeros(len(part.offsets), int)]
+            letters = [part.batch.column("doc_id"), lettered(part), *word_scores(part, shared.value)] if model_size else [part.batch.column("doc_id"), lettered(part), np.zeros((0, 1), np.float32), np.zeros(0, int), np.zeros(len(part.offsets), int), np.zeros(len(part.offsets) - 1)]
             held.append(letters)
             room += len(part.data)
             if room > 12 << 20:
@@ -180,9 +191,10 @@ def identify(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> D
             ids, pa.array(np.where(known, names[best], UNKNOWN).tolist(), pa.string()),
             pa.array(np.where(known, weight.max(1) / np.maximum(total, 1), 0.0)),
             pa.ListArray.from_arrays(pa.array(col.by_row(rows[turn], len(ids)).astype(np.int32)), spans),
-        ], ["doc_id", "lang_pred", "score", "spans"])
+            pa.array(np.where(known, np.concatenate([x[5] for x in held]), 0.0)),
+        ], ["doc_id", "lang_pred", "score", "spans", "in_script"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, spans array<struct<word: long, lang: string>>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, spans array<struct<word: long, lang: string>>, in_script double")
 
 
 _ASCII_LETTER = ~col.NOT_LETTER
@@ -203,7 +215,7 @@ def identify_held_out(docs: DataFrame) -> DataFrame:
     """Learn from four fifths of the labelled documents and predict all of them.
 
     A document is held out of the learning when the CRC-32 of its id, as text, is
-    divisible by 5. Adds the flag ``held_out`` to the columns of :func:`identify`.
+    divisible by 5. Returns the columns of :func:`identify` up to ``spans``, and the flag ``held_out``.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     out = identify(docs, learn(docs.where(fold != 0)))

@@ -2,8 +2,8 @@
 
 import math
 import re
-
 import textwrap
+
 from rows import documents, odd_texts, prose
 
 from sprocket.llm import languages, licenses, mixing, personal_data, url_filters
@@ -19,9 +19,10 @@ def test_languages_by_text_and_span(spark):
     known = documents(spark, [*SENTENCES.values(), None], [*SENTENCES, "en"])
     model = languages.learn(known)
     assert model.languages == ["de", "en", "ru"]
-    texts = ["the house of the children", "die kinder schauen aus dem haus", "дети смотрят", f"{SENTENCES['en']}. {SENTENCES['de']} {SENTENCES['de']}", None, "", "123 — 45", "漢字"]
+    texts = ["the house of the children", "die kinder schauen aus dem haus", "дети смотрят", f"{SENTENCES['en']}. {SENTENCES['de']} {SENTENCES['de']}", None, "", "123 — 45", "漢字", "ქართული ენა", "漢字漢 the"]
     got = {r.doc_id: r for r in languages.identify(documents(spark, texts), model).collect()}
     assert [got[i].lang_pred for i in range(7)] == ["en", "de", "ru", "de", "und", "und", "und"]
+    assert [got[i].in_script for i in range(10)] == [1, 1, 1, 1, 0, 0, 0, 0, 0, 0.5]
     assert [s.lang for s in got[3].spans] == ["en", "de"] and 0.5 < got[3].score < 0.8
     nothing = languages.identify(documents(spark, texts), languages.learn(known.limit(0))).collect()
     assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
@@ -38,9 +39,9 @@ def test_licenses_by_phrase_and_template(spark):
     texts = [
         "Released under the MIT License. CC-BY-NC", f"x\n{mit.upper()}\ny", mit.replace("software", "program"), " ".join(mit.split()[:12]), None, "",
         "Apache License\nVersion 2.0; apache license, version 2", "under the\tmit", "\n".join(mit.split()),
+        *("x y z\n" + "\n * ".join(textwrap.wrap(licenses.TEMPLATES[x], 72)) + "\nx" for x in ("mit", "gpl", "bsd")), (" x" * 60).join(mit.split()),
     ]
     got = {r.doc_id: r for r in licenses.find_licenses(documents(spark, texts)).collect()}
-        *("x y z\n" + "\n * ".join(textwrap.wrap(licenses.TEMPLATES[x], 72)) + "\nx" for x in ("mit", "gpl", "bsd")), (" x" * 60).join(mit.split()),
     assert [got[i].labels for i in range(13)] == ["cc-by-nc,mit", "mit", "mit", "", "", "", "apache-2", "", "mit", "mit", "gpl", "bsd", ""]
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].n_words) == (2, 1, 5, 8)
     assert (got[6].n_base, got[6].first_word, got[6].last_word) == (2, 0, 5)
@@ -85,7 +86,6 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_full_sources_pass_on_what_they_cannot_take(spark):
 def test_mix_makes_up_for_a_very_long_document(spark):
     sizes = {"a": [20_000, *[30] * 1000], "b": [9000, 4000, *[7] * 900, *[450] * 20], "c": [5000, 3000, *[11] * 2000]}
     texts, source = zip(*[("x " * n, name) for name, all_sizes in sizes.items() for n in all_sizes])
@@ -100,6 +100,7 @@ def test_mix_makes_up_for_a_very_long_document(spark):
             assert {r.copies for r in own} <= {int(rate), math.ceil(rate - 1e-9)}
 
 
+def test_full_sources_pass_on_what_they_cannot_take(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 20), ("d", 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert got["b"] == 30 and got["c"] == 60 and got["d"] == 0 and abs(got["a"] - 940) < 1e-6

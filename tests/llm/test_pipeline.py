@@ -52,6 +52,15 @@ def test_documents_without_any_label_stay(spark, scratch_dir):
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (4, None), (5, None)]
 
 
+def test_documents_in_unknown_scripts_are_dropped(spark, scratch_dir):
+    texts = ["the cat sat on the mat", "die katze sitzt auf der matte", "საქართველო ქვეყანაა", "我们今天去公园散步", "我们今天去公园散步", "ქართული ენა", "the dog", "😀 the cat 😀"]
+    language = dict(corpus_pipeline.STAGES)["language"]
+    kept = language(spark, documents(spark, texts, lang=["en", "de", *[None] * 6]), scratch_dir)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 6: "en", 7: "en"}
+    kept = language(spark, documents(spark, texts, lang=["en", "de", "ka", "zh", *[None] * 4]), scratch_dir)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "ka", 3: "zh", 4: "zh", 5: "ka", 6: "en", 7: "en"}
+
+
 def test_pipeline_of_no_documents(spark, scratch_dir):
     documents(spark, ["x"]).limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
