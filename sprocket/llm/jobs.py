@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.llm import benchmarks, fingerprints, languages, licenses, mixing, near_duplicates, personal_data, phrases, substrings, url_filters
+from sprocket.llm import benchmarks, fingerprints, languages, licenses, mixing, near_duplicates, personal_data, phrases, shared_lines, substrings, target_resampling, url_filters
 from sprocket.session import require_checkpoint_dir
 
 
@@ -64,3 +64,14 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.compare_edited(spark, _read(spark, folder, "documents"))
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark's texts."""
+    return target_resampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that several documents share."""
+    out = shared_lines.drop_shared_lines(_read(spark, folder, "documents"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
