@@ -135,7 +135,7 @@ def load_bronze(
 
         def write(outcome: dict) -> Written:
             checked = Observation(f"bad_{table}_{run_id}")
-            lines = extract.flagged().observe(checked, F.count_if(BAD).alias("bad"))
+            lines = extract.flagged().observe(checked, extract.malformed().alias("bad"))
             new = store.write(lines.where(~F.col(BAD)).drop(BAD), "bronze", table)
             outcome["rows_rejected"] = bad = checked.get["bad"]
             if bad and not keep_rejects:

@@ -42,6 +42,27 @@ def test_parse_keeps_padding_unicode_and_numbers_lines(spark, scratch_dir):
     assert rejects[0].raw_text == "3,CU3,a,b,S,M"
 
 
+def test_the_same_lines_are_good_whatever_columns_are_read(spark, scratch_dir):
+    # made-up location lines: a blank one, one with a field too many, and the header once more
+    _write(f"{scratch_dir}/l.csv", ["cid,cntry", "CU-1,DE", "", "CU-2,US,extra", "cid,cntry", "CU-3, "])
+    parsed = parse_extract(spark, f"{scratch_dir}/l.csv", RAW_SCHEMAS["erp_loc_a101"], "erp_loc_a101")
+    assert [r.cid for r in parsed.good().select("cid").collect()] == ["CU-1", "CU-3"]
+    assert parsed.good().count() == 2 and parsed.good().where("cntry = 'DE'").count() == 1
+    assert parsed.flagged().agg(parsed.malformed()).first()[0] == 3
+    assert [r.line_number for r in parsed.rejects().orderBy("line_number").collect()] == [3, 4, 5]
+    # made-up customer lines with an error in the last column only
+    _write(f"{scratch_dir}/c.csv", [CUSTOMER_HEADER, "1,CU1,A,B,S,M,2020-01-01", "2,CU2,A,B,S,M,soon", "3,CU3,A,B,S,M"])
+    parsed = parse_extract(spark, f"{scratch_dir}/c.csv", RAW_SCHEMAS["crm_cust_info"], "crm_cust_info")
+    assert parsed.good().select("cst_key").count() == parsed.good().count() == 1
+
+
+def test_every_extract_can_be_counted(spark, scratch_dir):
+    from sprocket.sources.csv import ingest_csv
+
+    source = _raw_extracts(scratch_dir)
+    assert [ingest_csv(spark, f"{source}/{t}.csv", RAW_SCHEMAS[t]).count() for t in RAW_TABLES] == [1] * 6
+
+
 def test_line_numbers_exact_across_file_splits(spark, scratch_dir):
     path = f"{scratch_dir}/big.csv"
     # made-up category lines; two carry a deliberately added field
