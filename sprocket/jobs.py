@@ -14,9 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprocket.operators import cleanse
+from sprocket.operators import cleanse, distinct_counts
 from sprocket.operators.keys import assign_surrogate_key as _assign_key
-from sprocket.plans import analytics, checks, explore, gold, insights, reports, silver, warehouse
+from sprocket.plans import analytics, checks, explore, gold, history, insights, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
 from sprocket.streaming import sales as sales_stream
 from sprocket.sinks.tables import TableStore, new_version
@@ -391,6 +391,18 @@ def spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.spend_segments(_star(spark, source_dir))
 
 
+def sales_with_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_with_subtotals(_star(spark, source_dir))
+
+
+def distinct_customers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of each day's customers, then count the customers of every range of months from those."""
+    path = f"{warehouse_store(spark).root}/daily_customers/{new_version()}"
+    lines = _star(spark, source_dir).lines(customer=("customer_key",))
+    distinct_counts.add_days(lines, "order_date", "customer_key", path)
+    return distinct_counts.distinct_by_month_range(spark.read.parquet(path)).withColumnRenamed("items", "total_customer")
+
+
 # -- report marts -------------------------------------------------------------
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-customer report, published as the view ``customer_report``."""
@@ -433,6 +445,14 @@ def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.reconcile_sales(lines, star.customer_rows(), star.product_rows())
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.open_orders_by_day(clean_sales(spark, source_dir))
+
+
 # -- layer refreshes ------------------------------------------------------------
 def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six raw tables, then count the rows of each as stored."""

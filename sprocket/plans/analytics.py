@@ -286,3 +286,39 @@ def spend_segments(g: StarSchema, min_months: int = VIP_MIN_MONTHS, vip_spend: f
         .agg(F.count("customer_key").alias("total_customers"))
         .orderBy(F.col("total_customers").desc(), "cust_level")
     )
+
+
+def sales_with_subtotals(g: StarSchema) -> DataFrame:
+    """Sales by country, category and order year, with totals over every combination of the three.
+
+    ``all_countries``, ``all_categories`` and ``all_years`` tell a total from an unknown value;
+    both are NULL. Orders and customers are distinct within each row. The lines are first
+    reduced to one row for each order, customer and group; only those are repeated for the
+    eight combinations.
+    """
+    lines = g.lines(product=("category",), customer=("country", "customer_key"))
+    groups = ("country", "category", "order_year")
+    baskets = lines.withColumn("order_year", F.year("order_date")).groupBy(*groups, "order_number", "customer_key").agg(
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
+    totalled = [(F.grouping(c) == 1).alias(name) for c, name in zip(groups, ("all_countries", "all_categories", "all_years"), strict=True)]
+    return baskets.cube(*groups).agg(
+        *totalled,
+        F.sum("sales").cast(TOTAL).alias("total_sales"),
+        F.sum("quantity").cast("bigint").alias("total_qty"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
+    )
+
+
+def price_elasticity(lines: DataFrame, product: str, price: str, units: str) -> DataFrame:
+    """How strongly the units sold react to the price, by product.
+
+    ``elasticity`` is the slope of the least-squares line of ln(units) on ln(price), each line
+    weighing the same; NULL where a product has one price only. Both must be above 0. The
+    slope follows from means and co-moments, which tasks merge, so a frequent product
+    is summed where its lines lie.
+    """
+    slope = F.regr_slope(F.log(F.col(units).cast("double")), F.log(F.col(price).cast("double")))
+    found = lines.groupBy(F.col(product).alias("product_number")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_distinct(price).alias("price_count"), slope.alias("elasticity"))
+    return found.withColumn("elasticity", F.when(F.col("price_count") > 1, F.col("elasticity")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprocket.functions.calendar import month_boundaries
+from sprocket.operators.similar_texts import group_similar
 
 TOTAL = "decimal(20,2)"
 
@@ -77,3 +78,16 @@ def reconcile_sales(raw: DataFrame, customers: DataFrame, products: DataFrame) -
         F.count(F.lit(1)).alias("raw_lines"), F.sum("sls_sales").cast(TOTAL).alias("raw_sales"), F.sum("amount").cast(TOTAL).alias("cleaned_sales"),
         F.count_if(F.col("p").isNull()).alias("unknown_product_lines"), F.count_if(F.col("c").isNull()).alias("unknown_customer_lines"),
         F.count_if(rows > 1).alias("multiplied_lines"), F.sum(rows).alias("gold_lines"), F.sum(F.col("amount") * rows).cast(TOTAL).alias("gold_sales"))
+
+
+def duplicate_customers(customers: DataFrame, demographics: DataFrame, edits: int = 2) -> DataFrame:
+    """Customers entered more than once: those who share a birth date and nearly a name, from cleaned tables.
+
+    Names are compared in lower case; ``edits`` characters may differ. Returns ``customer_id``,
+    the ``group_id`` of the same person, which is their smallest id, and the ``group_size``.
+    Customers without a first or last name or a birth date are left out.
+    """
+    named = customers.where("cst_id IS NOT NULL AND cst_firstname != '' AND cst_lastname != ''").select(
+        F.col("cst_id").alias("customer_id"), "cst_key", F.lower(F.concat_ws(" ", "cst_firstname", "cst_lastname")).alias("name"))
+    births = demographics.where("bdate IS NOT NULL").select(F.col("cid").alias("cst_key"), "bdate").distinct()
+    return group_similar(named.join(births, "cst_key"), "customer_id", "bdate", "name", edits)

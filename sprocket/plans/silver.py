@@ -47,13 +47,16 @@ def latest_customers(raw: DataFrame) -> DataFrame:
     return cleanse.dedup_latest(raw, "cst_id", order)
 
 
-def clean_customers(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Newest version per customer, trimmed names, labelled marital status and gender."""
-    df = latest_customers(raw)
-    df = cleanse.trim_text(df, ["cst_firstname", "cst_lastname"])
+def clean_customer_columns(versions: DataFrame) -> DataFrame:
+    """Trimmed names, labelled marital status and gender."""
+    df = cleanse.trim_text(versions, ["cst_firstname", "cst_lastname"])
     df = cleanse.standardize_codes(df, "cst_marital_status", MARITAL_STATUS_LABELS, UNKNOWN)
-    df = cleanse.standardize_codes(df, "cst_gender", CUSTOMER_GENDER_LABELS, UNKNOWN)
-    return _finish(df, "crm_cust_info", loaded_at)
+    return cleanse.standardize_codes(df, "cst_gender", CUSTOMER_GENDER_LABELS, UNKNOWN)
+
+
+def clean_customers(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Newest version per customer, with cleaned columns."""
+    return _finish(clean_customer_columns(latest_customers(raw)), "crm_cust_info", loaded_at)
 
 
 def product_versions(raw: DataFrame) -> DataFrame:
