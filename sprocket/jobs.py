@@ -19,6 +19,7 @@ from sprocket.operators.keys import assign_surrogate_key as _assign_key
 from sprocket.plans import analytics, checks, explore, gold, history, insights, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
 from sprocket.streaming import sales as sales_stream
+from sprocket.streaming import spells as spells_stream
 from sprocket.sinks.tables import TableStore, new_version
 from sprocket.sources.raw import RawTables, read_raw_parquet, read_raw_table
 from sprocket.sources.schemas import RAW_TABLES
@@ -507,3 +508,9 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.stream_monthly_sales(
         spark, _raw_sales_files(source_dir), TableStore(spark, root), f"{root}/_checkpoint"
     )
+
+
+def stream_buying_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the raw sales lines that have arrived since the last call to the published buying spells."""
+    root = _stream_root(spark, source_dir, "spells")
+    return spells_stream.stream_buying_spells(spark, _raw_sales_files(source_dir), root, f"{root}/_checkpoint")
