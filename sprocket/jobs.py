@@ -20,6 +20,8 @@ from sprocket.plans import analytics, checks, explore, gold, history, insights,
 from sprocket.plans.gold import StarSchema
 from sprocket.streaming import sales as sales_stream
 from sprocket.streaming import spells as spells_stream
+from sprocket.session import require_checkpoint_dir
+from sprocket.sinks import clustered
 from sprocket.sinks.tables import TableStore, new_version
 from sprocket.sources.raw import RawTables, read_raw_parquet, read_raw_table
 from sprocket.sources.schemas import RAW_TABLES
@@ -181,6 +183,14 @@ def sales_by_order_year_range(spark: SparkSession, source_dir: str, first_year:
     return analytics.sales_by_year(warehouse.stored_years(_store_gold(spark, source_dir), first_year, last_year))
 
 
+def sales_stored_for_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact clustered by customer and product, and list its files with their keys."""
+    require_checkpoint_dir(spark)
+    path = f"{warehouse_store(spark).root}/sales_by_key/{new_version()}"
+    clustered.write_clustered(_star(spark, source_dir).fact_sales().checkpoint(), path, "customer_key", "product_key")
+    return clustered.file_index(spark, path)
+
+
 # -- quality checks -----------------------------------------------------------
 def _check(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return checks.run_check(name, _raw_all(spark, source_dir), _silver(spark, source_dir), AS_OF)
@@ -437,6 +447,12 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.products_bought_together(_raw(spark, source_dir, "crm_sales_details"), clean_products(spark, source_dir))
 
 
+def frequent_purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    require_checkpoint_dir(spark)
+    return insights.frequent_purchase_sequences(
+        clean_sales(spark, source_dir), clean_products(spark, source_dir), _raw(spark, source_dir, "crm_cust_info"))
+
+
 def reconcile_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw against modelled sales per order year."""
     raw = _raw(spark, source_dir, "crm_sales_details")

@@ -11,6 +11,7 @@ from sprocket import jobs
 from sprocket.operators import distinct_counts
 from sprocket.operators.similar_texts import group_similar, similar_pairs
 from sprocket.plans import analytics, history, insights
+from sprocket.sinks import clustered
 from sprocket.sources.schemas import RAW_SCHEMAS
 
 DAY = dt.date
@@ -92,3 +93,49 @@ def test_elasticity_equals_least_squares(spark):
     x, y = zip(*[(math.log(p), math.log(u)) for name, p, u in rows if name == "A"])
     assert math.isclose(out["A"].elasticity, np.polyfit(x, y, 1)[0], rel_tol=1e-9)
     assert (out["A"].line_count, out["B"].line_count, out["B"].price_count, out["B"].elasticity) == (200, 2, 1, None)
+
+
+def test_frequent_sequences_equal_a_search_over_all(spark):
+    rng = np.random.default_rng(8)
+    # made-up lines: eight products in three categories, one product in two of them
+    products = [(f"P{i}", "ABC"[i % 3]) for i in range(8)] + [("P0", "B"), ("P9", None)]
+    lines = [(int(rng.integers(1, 21)), DAY(2024, 1, 1) + dt.timedelta(int(rng.integers(0, 9))), f"P{rng.integers(0, 11)}") for _ in range(110)]
+    frames = (
+        spark.createDataFrame(lines + lines[:9] + [(1, None, "P1"), (99, DAY(2024, 1, 1), "P1")], "sls_cust_id long, sls_order_dt date, sls_prd_key string"),
+        spark.createDataFrame(products, "prd_key string, cat_id string"), spark.createDataFrame([(i,) for i in range(30)], "cst_id long"))
+    out = {r.sequence: (r.length, r.customers) for r in insights.frequent_purchase_sequences(*frames, percent=35).collect()}
+    days = {}
+    for customer, day, product in lines:
+        for category in {c for p, c in products if p == product and c}:
+            days.setdefault(customer, {}).setdefault(day, set()).add(category)
+
+    def follows(bought, wanted):
+        at = None
+        for category in wanted:
+            at = min((d for d, held in bought.items() if category in held and (at is None or d > at)), default=None)
+            if at is None:
+                return False
+        return True
+
+    expected, ways = {}, ["A", "B", "C"]
+    while ways:
+        ways = [w + c for w in ways for c in "ABC"]
+        counts = {w: sum(follows(bought, w) for bought in days.values()) for w in ways}
+        ways = [w for w in ways if counts[w] * 100 >= 35 * len(days)]
+        expected |= {">".join(w): (len(w), counts[w]) for w in ways}
+    assert out == expected and len(out) > 5
+
+
+def test_lookups_open_few_files(spark, scratch_dir):
+    path = f"{scratch_dir}/lines"
+    lines = spark.range(20000).select(
+        F.when(F.col("id") % 11 > 0, F.col("id") * 31 % 700).alias("customer"), F.when(F.col("id") % 3 > 0, F.col("id") * 17 % 300).otherwise(7).alias("product"), "id")
+    clustered.write_clustered(lines, path, "customer", "product", files=64)
+    index = clustered.file_index(spark, path).collect()
+    assert sum(r.line_count for r in index) == spark.read.parquet(path).count() == 20000 and len(index) >= 60
+    # product 7 holds a third of the lines and so fills as many files
+    for key, value, share in (("customer", 7, 4), ("customer", 299, 4), ("product", 150, 4), ("product", 299, 4), ("product", 7, 2)):
+        found = clustered.read_key(spark, path, key, value)
+        assert found.count() == lines.where(F.col(key) == value).count() > 0
+        assert len(found.inputFiles()) <= len(index) / share
+    assert clustered.read_key(spark, path, "customer", 10**6).count() == 0
