@@ -8,7 +8,6 @@ from sprocket.functions.calendar import (
     yyyymmdd_to_date,
 )
 from sprocket.functions.text import map_code, percent_text, strip_spaces
-from sprocket.functions.numeric import round_half_up
 
 __all__ = [
     "date_lit",
@@ -19,5 +18,4 @@ __all__ = [
     "map_code",
     "percent_text",
     "strip_spaces",
-    "round_half_up",
 ]

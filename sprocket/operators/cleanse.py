@@ -74,6 +74,9 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     )
 
 
+COPIES_PER_PIECE = 10_000
+
+
 def derive_validity(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -92,10 +95,10 @@ def derive_validity(
     versions only. Copies sit next to each other in version order, so every
     copy but the last ends the day before its own start, and the last one
     ends the day before the next distinct version; the copies are restored
-    with that rule.
+    with that rule. They are dealt out in pieces first, so that no task has to
+    restore a large group of copies alone.
     """
-    copies = "__copies"
-    copy = "__copy"
+    copies, copy, piece = "__copies", "__copy", "__piece"
     source_cols = df.columns
     distinct = df.groupBy(*source_cols).agg(F.count(F.lit(1)).alias(copies))
     order = [F.col(start).asc_nulls_first()]
@@ -104,7 +107,10 @@ def derive_validity(
     window = Window.partitionBy(*_cols(keys)).orderBy(*order)
     start_date = F.col(start).cast("date")
     versions = distinct.withColumn(end, F.date_sub(F.lead(start_date).over(window), 1))
-    restored = versions.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    pieces = versions.withColumn(piece, F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / COPIES_PER_PIECE))))
+    first = F.col(piece) * COPIES_PER_PIECE + 1
+    last = F.least(F.col(copies), first + COPIES_PER_PIECE - 1)
+    restored = pieces.repartition(*_cols(keys), piece).withColumn(copy, F.explode(F.sequence(first, last)))
     own_start_minus_one = F.date_sub(start_date, 1)
     return restored.select(
         *[

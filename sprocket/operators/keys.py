@@ -14,8 +14,8 @@ bounded by the partition count, so it is safe to broadcast -- whose running
 sum gives every partition its offset. A row's key is the offset of its
 partition plus its position, plus one.
 
-Both tables are in the session's checkpoint folder. Reading the written table
-back also gives the planner its true size, so a later join can broadcast a
+Both tables are in the session's checkpoint folder; the first is removed once the
+second is complete. Reading the written table back also gives the planner its true size, so a later join can broadcast a
 small dimension and shuffle a large one.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprocket.session import require_checkpoint_dir
+from sprocket.sinks.files import remove_own
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -59,6 +60,7 @@ def assign_surrogate_key(
         .drop(number)
         .write.parquet(f"{path}/ordered")
     )
+    remove_own(spark, f"{path}/rows")
     placed = spark.read.parquet(f"{path}/ordered").withColumn("__part", F.shiftright(row_id, _POSITION_BITS))
     counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

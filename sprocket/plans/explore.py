@@ -70,12 +70,13 @@ def total_cust_with_orders(g: StarSchema) -> DataFrame:
 
     Every matched dimension row carries its own key, so over the cleaned
     layer this is the number of dimension rows whose customer id occurs in
-    the sales lines: a semi join, with no keys to assign.
+    the sales lines: a semi join with the distinct ids sold to, with no keys to
+    assign. Each task drops the repeats of a frequent customer before the shuffle.
     """
     if g.stored:
         lines = g.lines(customer=("customer_key",))
         return lines.agg(F.count_distinct("customer_key").alias("total_cust_with_orders"))
-    sold_to = g.silver.crm_sales_details.select(F.col("sls_cust_id").alias("customer_id"))
+    sold_to = g.silver.crm_sales_details.select(F.col("sls_cust_id").alias("customer_id")).distinct()
     matched = g.customer_rows().join(sold_to, "customer_id", "left_semi")
     return matched.agg(F.count(F.lit(1)).alias("total_cust_with_orders"))
 
@@ -86,8 +87,8 @@ KEY_METRIC_TYPE = "decimal(38,6)"
 def key_metrics(g: StarSchema) -> DataFrame:
     """The six headline measures as (measure_name, measure_value) rows.
 
-    One aggregation per table, each unpivoted to rows and stacked; no
-    table is scanned twice and no cross join is needed.
+    One aggregation each over the fact and both dimensions, unpivoted to rows and
+    stacked, without a cross join. The fact's lookups read the dimensions' tables too.
     """
     def measure(name: str, value: Column) -> Column:
         return F.struct(F.lit(name).alias("measure_name"), value.cast(KEY_METRIC_TYPE).alias("measure_value"))
@@ -147,11 +148,15 @@ def revenue_by_category(g: StarSchema) -> DataFrame:
     )
 
 
+def _with_names(g: StarSchema, by_customer: DataFrame) -> DataFrame:
+    # names join the grouped rows, so lines are shuffled with the key alone; orphan lines have no name
+    return by_customer.join(g.dim_customers().select("customer_key", "first_name", "last_name"), "customer_key", "left")
+
+
 def _revenue_per_customer(g: StarSchema) -> DataFrame:
-    lines = g.lines(customer=("customer_key", "first_name", "last_name"))
-    return lines.groupBy("customer_key", "first_name", "last_name").agg(
-        F.sum("sales_amount").cast(TOTAL).alias("total_revenue")
-    ).select(
+    lines = g.lines(customer=("customer_key",))
+    totals = lines.groupBy("customer_key").agg(F.sum("sales_amount").cast(TOTAL).alias("total_revenue"))
+    return _with_names(g, totals).select(
         "customer_key", "first_name", "last_name",
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
         "total_revenue",
@@ -224,16 +229,13 @@ def bottom_products(g: StarSchema, n: int = 5) -> DataFrame:
 
 
 def top_customers(g: StarSchema, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest revenue; ties by key."""
     return _revenue_per_customer(g).orderBy(*_revenue_order()).limit(n)
 
 
 def fewest_order_customers(g: StarSchema, n: int = 3) -> DataFrame:
     """The ``n`` ordering customers with the fewest distinct orders; ties by key."""
-    lines = g.lines(customer=("customer_key", "first_name", "last_name"))
-    return (
-        lines.groupBy("customer_key", "first_name", "last_name")
-        .agg(F.count_distinct("order_number").alias("total_orders"))
-        .orderBy(F.col("total_orders").asc(), F.col("customer_key").asc_nulls_first())
-        .limit(n)
-        .select("customer_key", "first_name", "last_name", "total_orders")
-    )
+    orders = g.lines(customer=("customer_key",)).groupBy("customer_key").agg(F.count_distinct("order_number").alias("total_orders"))
+    order = F.col("total_orders").asc(), F.col("customer_key").asc_nulls_first()
+    fewest = _with_names(g, orders.orderBy(*order).limit(n))
+    return fewest.orderBy(*order).select("customer_key", "first_name", "last_name", "total_orders")

@@ -49,14 +49,24 @@ def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return counts.select("cohort_month", "months_since_first", "cohort_size", "active_customers", rate.alias("retention_rate"))
 
 
-def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Pairs of products that share orders, and how much more often than chance (lift)."""
+def products_bought_together(sales: DataFrame, products: DataFrame, block: int = 1000) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance (lift).
+
+    An order of more than ``block`` products is cut into blocks, and every two blocks meet in
+    a place of their own, so the pairs of a very large order spread over tasks.
+    """
     known = products.select("prd_key").distinct()
     baskets = sales.where("sls_ord_num IS NOT NULL").select("sls_ord_num", F.col("sls_prd_key").alias("prd_key")).distinct().join(known, "prd_key", "left_semi")
     single = baskets.groupBy("prd_key").agg(F.count(F.lit(1)).alias("orders"))
     total = baskets.agg(F.count_distinct("sls_ord_num").alias("n"))
-    a, b = baskets.select("sls_ord_num", F.col("prd_key").alias("product_a")), baskets.select("sls_ord_num", F.col("prd_key").alias("product_b"))
-    pairs = a.join(b, "sls_ord_num").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    sizes = baskets.groupBy("sls_ord_num").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("prd_key"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = baskets.join(sizes, "sls_ord_num").withColumn("own", own).withColumn("other", other)
+    placed = placed.select("sls_ord_num", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "prd_key")
+    meeting = ["sls_ord_num", "low", "high"]
+    a, b = (placed.select(*meeting, F.col("own").alias(f"own_{x}"), F.col("prd_key").alias(f"product_{x}")) for x in "ab")
+    # two products of one block meet in that block alone
+    pairs = a.join(b, meeting).where("product_a < product_b AND (own_a != own_b OR low = high)").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     pairs = pairs.join(single.select(F.col("prd_key").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
     pairs = pairs.join(single.select(F.col("prd_key").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
     lift = F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
@@ -71,8 +81,10 @@ def reconcile_sales(raw: DataFrame, customers: DataFrame, products: DataFrame) -
     ``sls_sales``; the others are the rows of the dimensions. A line gives a row in the
     star schema for each pair of matching dimension rows, so counting those is enough.
     """
-    by_product = products.groupBy(F.col("product_number").alias("sls_prd_key")).agg(F.count(F.lit(1)).alias("p"))
-    by_customer = customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.count(F.lit(1)).alias("c"))
+    # grouped by a struct, the counts are not yet dealt out as the joins need them; only a
+    # join between two fresh shuffles can be split where a product or customer is frequent
+    by_product = products.groupBy(F.struct(F.col("product_number").alias("sls_prd_key")).alias("k")).agg(F.count(F.lit(1)).alias("p")).select("k.*", "p")
+    by_customer = customers.groupBy(F.struct(F.col("customer_id").alias("sls_cust_id")).alias("k")).agg(F.count(F.lit(1)).alias("c")).select("k.*", "c")
     lines = raw.join(by_product, "sls_prd_key", "left").join(by_customer, "sls_cust_id", "left")
     rows = F.coalesce("p", F.lit(1)) * F.coalesce("c", F.lit(1))
     return lines.groupBy(F.year("order_date").alias("order_year")).agg(

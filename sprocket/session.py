@@ -58,12 +58,14 @@ def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder named by the session.
 
-    When ``spark.checkpoint.dir`` is unset, a ``_checkpoints`` folder under the
-    session's warehouse folder (``spark.sql.warehouse.dir``, where managed
-    tables live and which a cluster keeps on shared storage) is named instead.
+    When ``spark.checkpoint.dir`` is unset, a local session gets a ``_checkpoints``
+    folder under its warehouse folder (``spark.sql.warehouse.dir``). On a cluster
+    that folder may be on one machine only, so the setting is required there.
     """
     path = get_checkpoint_dir(spark)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         set_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
         path = spark.sparkContext.getCheckpointDir()

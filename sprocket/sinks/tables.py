@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sprocket.sinks.files import remove_own
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType()),
@@ -85,6 +87,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: list[tuple[str, str, str]] = []  # layer, table and version of all that this store has begun to write
 
     # -- paths ----------------------------------------------------------------
     def version_path(self, layer: str, table: str, version: str) -> str:
@@ -111,6 +114,7 @@ class TableStore:
         The count is observed during the write itself, so the data is read once.
         """
         version = version or new_version()
+        self._own.append((layer, table, version))
         observation = Observation(f"rows_{layer}_{table}_{version}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("overwrite")
@@ -145,6 +149,17 @@ class TableStore:
         self.commit(layer, [written])
         return written
 
+    def purge(self) -> int:
+        """Remove the versions that this store has written and no table reads any more; returns how many.
+
+        Those of stopped and failed writes are among them. Versions written by others, such as
+        an earlier application, stay. Tables read before a later commit must not be used afterwards.
+        """
+        current = {(layer, table, folder) for layer in {x[0] for x in self._own} for table, w in self.current_versions(layer).items() for folder in w.folders}
+        superseded = [x for x in self._own if x not in current]
+        self._own = [x for x in self._own if x in current]
+        return sum(remove_own(self.spark, self.version_path(*x)) for x in superseded)
+
     # -- reading --------------------------------------------------------------
     def current_versions(self, layer: str) -> dict[str, Written]:
         """The committed version of every table of a layer (small metadata read)."""

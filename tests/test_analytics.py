@@ -5,7 +5,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from sprocket.plans import analytics, reports
+from sprocket.operators import cleanse
+from sprocket.plans import analytics, insights, reports
 from sprocket.plans.gold import StarSchema
 from sprocket.sources.schemas import GOLD_SCHEMAS
 
@@ -81,6 +82,34 @@ def test_spend_segments_calendar_month_boundaries(spark):
     assert out == {"Regular": 1, "VIP": 1, "New": 1}
 
 
+def test_extended_customer_report_and_approximate_months(spark):
+    fact = [_line("O1", 1, 1, dt.date(2023, 1, 31), 10, 2), _line("O2", 1, 1, dt.date(2023, 4, 1), 30), _line("O2", 1, 2, dt.date(2023, 4, 2), 5)]
+    star = _star(spark, [_customer(1), _customer(2)], [_product(1)], fact)
+    out = {r.customer_key: r for r in reports.customer_report(star, AS_OF, extended=True).collect()}
+    plain = reports.customer_report(star, AS_OF)
+    (added,) = set(out[1].asDict()) - set(plain.columns)
+    assert (out[1][added], out[2][added]) == (3, 0)
+    months = [tuple(r) for r in analytics.approx_sales_by_year_month(star).collect()]
+    assert months == [(2023, 1, D("10.00"), 1, 1, 2, D("10.000000")), (2023, 4, D("35.00"), 2, 1, 2, D("17.500000"))]
+
+
+def test_large_orders_give_the_same_pairs_in_blocks(spark):
+    # made-up orders: one of twelve products, which is cut into blocks of three, and small ones
+    rows = [("BIG", f"P{i:02}") for i in range(12)] + [("A", "P01"), ("A", "P02"), ("B", "P01"), ("B", "P02"), ("B", "P01")]
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    products = spark.createDataFrame([(f"P{i:02}",) for i in range(12)], "prd_key string")
+    whole, cut = (sorted(map(tuple, insights.products_bought_together(sales, products, n).collect())) for n in (1000, 3))
+    assert whole == cut and len(cut) == 66
+    assert cut[11][:3] == ("P01", "P02", 3)
+
+
+def test_many_copies_of_a_version_keep_their_dates(spark):
+    rows = [("A", 1, dt.date(2020, 1, 1), None)] * 25_000 + [("A", 2, dt.date(2021, 1, 1), None)]
+    out = cleanse.derive_validity(spark.createDataFrame(rows, "k string, id int, start date, end date"), "k", "start", "end", "id")
+    counts = {(r.id, r.end): r["count"] for r in out.groupBy("id", "end").count().collect()}
+    assert counts == {(1, dt.date(2019, 12, 31)): 24_999, (1, dt.date(2020, 12, 31)): 1, (2, None): 1}
+
+
 def test_customer_report_age_bands(spark):
     births = {1: dt.date(2006, 1, 1), 2: dt.date(1990, 6, 1), 3: dt.date(1975, 1, 1), 4: None}
     customers = [_customer(k, b) for k, b in births.items()]

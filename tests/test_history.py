@@ -134,7 +134,7 @@ def test_lookups_open_few_files(spark, scratch_dir):
     index = clustered.file_index(spark, path).collect()
     assert sum(r.line_count for r in index) == spark.read.parquet(path).count() == 20000 and len(index) >= 60
     # product 7 holds a third of the lines and so fills as many files
-    for key, value, share in (("customer", 7, 4), ("customer", 299, 4), ("product", 150, 4), ("product", 299, 4), ("product", 7, 2)):
+    for key, value, share in (("customer", 7, 4), ("customer", 299, 4), ("product", 151, 4), ("product", 299, 4), ("product", 7, 2)):
         found = clustered.read_key(spark, path, key, value)
         assert found.count() == lines.where(F.col(key) == value).count() > 0
         assert len(found.inputFiles()) <= len(index) / share

@@ -132,6 +132,19 @@ def test_refresh_twice_gives_same_tables(spark, scratch_dir):
     assert spark.table("bronze.crm_cust_info").count() == 1
 
 
+def test_purge_leaves_current_contents_only(spark, scratch_dir):
+    store, other = TableStore(spark, f"{scratch_dir}/wh"), TableStore(spark, f"{scratch_dir}/wh")
+    other.full_refresh(spark.range(1), "gold", "dim_customers")
+    for n in range(2, 12):
+        store.full_refresh(spark.range(n), "gold", "dim_customers")
+    store.write(spark.range(99), "gold", "dim_customers")  # written, never committed
+    assert store.purge() == 10 and store.purge() == 0
+    assert store.read("gold", "dim_customers").count() == 11
+    # what another run has written is not this store's to remove
+    held = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/wh/gold/dim_customers")
+    assert held.count() == 12
+
+
 def test_gold_commit_is_all_or_nothing(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/wh")
     w = store.write(spark.range(3), "gold", "dim_customers")
