@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprocket.llm import columnar as col
+from sprocket.llm.rows import one_row_each
 from sprocket.operators.components import connected
 
 THRESHOLD = 0.8
@@ -127,9 +128,10 @@ def similar_documents(
     ``n_links`` counts the other documents whose sets of ``size`` consecutive words have a
     Jaccard similarity of ``threshold`` or more. Documents linked directly or through
     others share a ``class_id``, the smallest id among them. A text of fewer words is one
-    n-gram; texts without words, null ones too, are alike. Ids are expected to be unique.
+    n-gram; texts without words, null ones too, are alike. Rows with one id are one document,
+    with the smallest of their texts, and give one row. Rows without an id are left out.
     """
-    docs = docs.select("doc_id", "text")
+    docs, _ = one_row_each(docs)
     found = sketches(docs, size, *bands_and_rows(threshold, recall)).checkpoint()
     classes = found.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     alike = found.select("doc_id", "same", "grams").join(classes, "same").select("doc_id", "first_id", "copies", "grams")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,6 +70,8 @@ def first_occurrences(table: pa.Table, width: int) -> pa.RecordBatch:
         _, number, counts = np.unique(windows[at], return_inverse=True, return_counts=True)
         recurs = np.flatnonzero(counts[number] > 1)
         if len(recurs):
+            import ahocorasick
+
             automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
             for place in at[recurs[np.unique(number[recurs], return_index=True)[1]]].tolist():
                 automaton.add_word(text[place : place + width], len(automaton))
@@ -95,8 +96,9 @@ def remove_repeated_phrases(docs: DataFrame, width: int = WINDOW, core: int = CO
     Earlier means a smaller ``doc_id``, or the same document and an earlier start.
     Windows are judged on the input. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the other words joined by single spaces. Words are parted by white space. A
-    null text has no words. Ids are expected to be unique; rows
-    without one are left out.
+    null text has no words. Rows with one
+    id are one document, with the smallest of their texts; all of them are returned. Rows without
+    an id are left out.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

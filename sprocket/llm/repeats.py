@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprocket.llm import columnar as col
+from sprocket.llm.rows import one_row_each
 
 #: Finds the symbols of a slice: hashes or bytes, and where each text begins in them.
 Symbols = Callable[[col.Slice], tuple[np.ndarray, np.ndarray]]
@@ -178,11 +179,13 @@ def covered(firsts: np.ndarray, part: col.Slice, width: int) -> np.ndarray:
 def find_repeats(docs: DataFrame, symbols: Symbols, cut: Callable, compare: Callable[[pa.Table], pa.RecordBatch], width: int, core: int, often: int) -> DataFrame:
     """``doc_id``, ``text``, ``copies``, ``first_id``, ``runs`` and ``kept`` of every document.
 
-    Texts that occur several times are searched once. Rows without an id are left out. ``compare`` gets the passages of
-    whole groups and returns the ranges of window starts that are to stay.
+    Texts that occur several times are searched once. Rows with one id are one document, with the
+    smallest of their texts, and all of them come back. Rows without an id are left out.
+    ``compare`` gets the passages of whole groups and returns the ranges of window starts that
+    are to stay.
     """
     # with ids that are never null, all joins below read one shuffle of the texts
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    docs, again = one_row_each(docs)
     same = texts_once(docs).checkpoint()
     once = docs.join(same.where("doc_id = first_id").select("doc_id"), "doc_id")
     runs = recurring(once, symbols, width, core, often)
@@ -199,4 +202,7 @@ def find_repeats(docs: DataFrame, symbols: Symbols, cut: Callable, compare: Call
     found = docs.join(runs, "doc_id").mapInArrow(emit, PASSAGE)
     kept = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(judge, "doc_id long, first int, last int")
     kept = kept.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("kept"))
-    return docs.join(runs, "doc_id", "left").join(kept, "doc_id", "left").join(same, "doc_id", "left")
+    marked = docs.join(runs, "doc_id", "left").join(kept, "doc_id", "left").join(same, "doc_id", "left")
+    if again.head(1):
+        marked = marked.join(again, "doc_id", "left").withColumn("row", F.explode(F.sequence(F.lit(1), F.coalesce("n", F.lit(1))))).drop("row", "n")
+    return marked

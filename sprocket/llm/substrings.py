@@ -106,8 +106,9 @@ def remove_repeated_substrings(docs: DataFrame, width: int = WIDTH, core: int =
     Texts are UTF-8 bytes; a null text is empty. Matches stay within one document but may
     overlap each other, and strings are judged on the input. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``, the other
-    bytes. Ids are expected to be unique; rows
-    without one are left out.
+    bytes. Rows with one
+    id are one document, with the smallest of their texts; all of them are returned. Rows without
+    an id are left out.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

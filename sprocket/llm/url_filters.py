@@ -58,25 +58,29 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return linked.unionByName(family).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``mass``. Returns the same
-    columns with the mass after ``rounds`` rounds, which leaves at most
-    ``damping ** rounds`` of it still to move. Every fourth round cuts the lineage.
+    columns with the mass received. Every round adds what moves one edge further, so hosts
+    only gain. It ends when four rounds have reached no new host and have added less than
+    ``tolerance`` of all mass; the lineage is cut as often.
     """
     ways = edges.select(F.lit("trust").alias("kind"), "source", "target", "weight").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
     totals = ways.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     ways = ways.join(totals, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (damping * F.col("weight") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("kind", "host", ((1 - damping) * F.col("mass")).alias("mass")).checkpoint()
-    ranks = start
-    for i in range(1, rounds + 1):
-        moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
-        ranks = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if i % 4 == 0:
-            ranks = ranks.checkpoint()
-    return ranks
+    ranks, reached, held = start, -1, 0.0
+    while True:
+        for _ in range(4):
+            moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
+            ranks = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        ranks = ranks.checkpoint()
+        hosts, mass = ranks.agg(F.count(F.lit(1)), F.coalesce(F.sum("mass"), F.lit(0.0))).first()
+        if hosts == reached and mass - held < tolerance:
+            return ranks
+        reached, held = hosts, mass
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.5, unknown: str = "allow") -> DataFrame:
@@ -94,7 +98,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     totals = seeds.groupBy("kind").agg(F.sum("pages").alias("total"))
     seeds = seeds.join(totals, "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("mass"))
     mass = lambda k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("mass"))), F.lit(0.0)).alias(k)
-    ranks = spread(seeds, host_edges(pages)).groupBy("host").agg(mass("trust"), mass("distrust"))
+    # grouped by a struct, the masses are not yet dealt out as the join needs them, so it can be split where a host has very many pages
+    ranks = spread(seeds, host_edges(pages)).groupBy(F.struct("host").alias("k")).agg(mass("trust"), mass("distrust")).select("k.host", "trust", "distrust")
     trusted = F.when(F.col("trust") >= threshold * (F.col("trust") + F.col("distrust")), "allow").otherwise("block")
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

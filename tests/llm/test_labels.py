@@ -106,6 +106,14 @@ def test_full_sources_pass_on_what_they_cannot_take(spark):
     assert got["b"] == 30 and got["c"] == 60 and got["d"] == 0 and abs(got["a"] - 940) < 1e-6
 
 
+def test_distrust_follows_a_long_chain_of_links(spark):
+    # made-up hosts, each of which links to the next only; the last one links to a blocked page
+    rows = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">') for i in range(17)]
+    rows += [(17, "http://h17.org/", '<a href="//bad.net/es/">'), (18, "http://bad.net/es/", None), (19, "http://alone.org/", "")]
+    got = {r.page_id: r.verdict for r in url_filters.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "block" for i in range(19)} | {19: "allow"}
+
+
 def test_pages_are_judged_by_rules_then_by_links(spark):
     link = '<a href="https://{}/x">x</a>'.format
     rows = [

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from rows import documents, odd_texts
+from rows import documents, odd_texts, prose
 
 from sprocket.llm.phrases import remove_repeated_phrases
 from sprocket.llm.substrings import remove_repeated_substrings
@@ -51,3 +51,13 @@ def test_substrings_match_brute_force(spark, often):
         want[i] = (len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes())
     got = remove_repeated_substrings(documents(spark, odd_texts()), often=often).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
+
+
+def test_repeated_rows_are_one_document_and_all_returned(spark):
+    shared = prose(1, 90)
+    docs = documents(spark, [f"{prose(2, 50)} {shared}", prose(3, 120), f"{shared} {prose(4, 50)}"])
+    docs = docs.union(docs.where("doc_id < 2"))
+    words = remove_repeated_phrases(docs).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in words) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 90)]
+    found = remove_repeated_substrings(docs).collect()
+    assert sorted((r.doc_id, r.n_removed >= len(shared.encode())) for r in found) == [(0, True), (0, True), (1, False), (1, False), (2, True)]

@@ -6,8 +6,8 @@ import pytest
 from rows import documents, odd_texts, prose
 
 from sprocket.llm import benchmarks, fingerprints
-from sprocket.llm.components import connected
 from sprocket.llm.near_duplicates import similar_documents
+from sprocket.operators.components import connected
 
 
 def grams(text):
@@ -30,6 +30,12 @@ def test_links_and_classes_match_brute_force(spark, block):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (group[i], len(links[i])) for i in links}
 
 
+def test_repeated_rows_are_one_document(spark):
+    docs = documents(spark, [prose(i, 50) for i in range(5)] + [f"{prose(1, 50)} end"])
+    got = similar_documents(docs.union(docs.where("doc_id IN (1, 2)"))).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 1, 1)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
