@@ -58,7 +58,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return linked.unionByName(family).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``mass``. Returns the same
