@@ -92,9 +92,10 @@ class ItemIndex:
                 # a shorter text can be as similar as its share of the item's shingles
                 short = (counts < words - own + 1) & (counts / (words - own + 1) >= threshold)
                 windows = [(firsts[texts[short]], counts[short])]
-                spread = np.arange(own - words, 1)
-                starts = np.unique((at[:, None] + spread).ravel())
-                starts = starts[(starts >= 0) & (starts + words <= len(rows))]
+                # windows that hold a shared shingle begin up to words - own places before it
+                steps = np.bincount(np.maximum(at + own - words, 0), minlength=len(rows) + 1)[: len(rows) + 1] - np.bincount(at + 1, minlength=len(rows) + 1)[: len(rows) + 1]
+                starts = np.flatnonzero(np.cumsum(steps) > 0)
+                starts = starts[starts + words <= len(rows)]
                 starts = starts[rows[starts] == rows[starts + words - 1]]
                 windows.append((starts, np.full(len(starts), words - own + 1)))
                 for starts, counts in windows:
@@ -122,7 +123,14 @@ class ItemIndex:
         near = np.bitwise_or.reduce(items["near"][np.arange(prints.shape[1])[None], prints], axis=1)
         window, item = np.nonzero(np.unpackbits(near, axis=1, count=len(items["ids"])))
         distance = _BIT_COUNT[prints[window] ^ items["prints"][item]].sum(1, dtype=np.int64)
-        for i in np.flatnonzero(distance <= self.radius).tolist():
+        near = np.flatnonzero(distance <= self.radius)
+        if len(near):
+            # equal windows are as similar, so the first of them is enough
+            begin = starts[window[near]]
+            low, end = begin.min(), begin + counts[window[near]]
+            whole = col.span_hashes(shingles[low : end.max()], begin - low, end - low)
+            near = near[np.sort(np.unique(col.mixed(whole) ^ col.mixed(item[near].astype(np.uint64), 1), return_index=True)[1])]
+        for i in near.tolist():
             start, count = starts[window[i]], int(counts[window[i]])
             bag, other = Counter(shingles[start : start + count].tolist()), items["bags"][item[i]]
             both = sum(min(n, bag[x]) for x, n in other.items() if x in bag)

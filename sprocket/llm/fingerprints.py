@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprocket.llm import columnar as col
@@ -86,6 +86,14 @@ def fingerprint_documents(docs: DataFrame, size: int = SIZE, shingle: int = SHIN
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
 
 
+def _range_of(value: Column, bounds: list[int], before: int = 0) -> Column:
+    """How many of the sorted bounds a value has reached, found by halving them."""
+    if not bounds:
+        return F.lit(before)
+    middle = len(bounds) // 2
+    return F.when(value < bounds[middle], _range_of(value, bounds[:middle], before)).otherwise(_range_of(value, bounds[middle + 1 :], before + middle + 1))
+
+
 def with_following(spark: SparkSession, docs: DataFrame, parts: int | None = None) -> DataFrame:
     """``part``, ``doc_id``, ``text`` and ``extra`` so that each part holds a range of ids and the row after it.
 
@@ -96,11 +104,7 @@ def with_following(spark: SparkSession, docs: DataFrame, parts: int | None = Non
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.25 / parts)))
-    place = F.lit(0)
-    if cuts:
-        bounds = F.array(*[F.lit(int(x)) for x in cuts])
-        place = F.size(F.filter(bounds, lambda x: x <= F.col("doc_id")))
-    placed = docs.select(place.alias("part"), "doc_id", "text")
+    placed = docs.select(_range_of(F.col("doc_id"), [int(x) for x in cuts]).alias("part"), "doc_id", "text")
     firsts = [tuple(r) for r in placed.groupBy("part").agg(F.min("doc_id")).orderBy("part").collect()]
     if not firsts:
         return placed.withColumn("extra", F.lit(False))

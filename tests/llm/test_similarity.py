@@ -1,11 +1,14 @@
 """Near duplicates, benchmark items and fingerprints."""
 
 import hashlib
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from rows import documents, odd_texts, prose
 
 from sprocket.llm import benchmarks, fingerprints
+from sprocket.llm import columnar as col
 from sprocket.llm.near_duplicates import similar_documents
 from sprocket.operators.components import connected
 
@@ -61,6 +64,19 @@ def test_benchmark_items_are_found_despite_small_changes(spark):
     assert benchmarks.find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_repetitive_text_needs_little_memory():
+    # a made-up text that repeats a shingle of an item at every place
+    item, text = "again " * 60, ("again " * 400_000).encode()
+    index = benchmarks.ItemIndex([1], [item], benchmarks.SHINGLE, benchmarks.RADIUS)
+    batch = pa.record_batch([pa.array([text.decode()])], ["text"])
+    (part,) = col.slices([batch])
+    tracemalloc.start()
+    found = list(index.search(part, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [x[:2] for x in found] == [(0, 1)] and peak < 150 * len(text)
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     left, right = prose(1, 400, 30).split(), prose(2, 200, 30).split()
     bags = [{w: x.count(w) for w in set(x)} for x in (left, left[:300] + right)]
