@@ -101,14 +101,14 @@ class ItemIndex:
                 for starts, counts in windows:
                     for begin in range(0, len(starts), 20_000):
                         some = slice(begin, begin + 20_000)
-                        for start, count, item, likeness in self._match(shingles, starts[some], counts[some], (own, words), threshold):
+                        for start, count, item, likeness in self._match(shingles, rows[starts[some]], starts[some], counts[some], (own, words), threshold):
                             row = int(rows[start])
                             key = (row, item)
                             if key not in best or likeness > best[key][-1]:
                                 best[key] = (row, self.lengths[own, words]["ids"][item[1]], int(start - firsts[row]), count + own - 1, likeness)
         yield from best.values()
 
-    def _match(self, shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray, key: tuple[int, int], threshold: float) -> Iterator[tuple]:
+    def _match(self, shingles: np.ndarray, texts: np.ndarray, starts: np.ndarray, counts: np.ndarray, key: tuple[int, int], threshold: float) -> Iterator[tuple]:
         """Windows of ``counts`` shingles within the radius of an item whose weighted shingles are similar enough."""
         if not len(starts):
             return
@@ -125,11 +125,13 @@ class ItemIndex:
         distance = _BIT_COUNT[prints[window] ^ items["prints"][item]].sum(1, dtype=np.int64)
         near = np.flatnonzero(distance <= self.radius)
         if len(near):
-            # equal windows are as similar, so the first of them is enough
+            # equal windows of a text are as similar, so the first of them is enough
             begin = starts[window[near]]
             low, end = begin.min(), begin + counts[window[near]]
             whole = col.span_hashes(shingles[low : end.max()], begin - low, end - low)
-            near = near[np.sort(np.unique(col.mixed(whole) ^ col.mixed(item[near].astype(np.uint64), 1), return_index=True)[1])]
+            _, number = np.unique(whole, return_inverse=True)
+            cases = np.stack([texts[window[near]], item[near], number], 1)
+            near = near[np.sort(np.unique(cases, axis=0, return_index=True)[1])]
         for i in near.tolist():
             start, count = starts[window[i]], int(counts[window[i]])
             bag, other = Counter(shingles[start : start + count].tolist()), items["bags"][item[i]]

@@ -56,8 +56,8 @@ def test_benchmark_items_are_found_despite_small_changes(spark):
     ]
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, " ")], "item_id long, text string")
     want = {(0, 2), (1, 4), (2, 0), (3, 1), (8, 1), (9, 3), (10, 4), (11, 2)}
-    for per_pass in (100, 2):
-        got = benchmarks.find_benchmark_items(documents(spark, texts), benchmark, items=per_pass).collect()
+    for per_pass in (100, 2, 1):
+        got = benchmarks.find_benchmark_items(documents(spark, texts).coalesce(per_pass), benchmark, items=per_pass).collect()
         assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert {r.doc_id: r.first_word for r in got}[0] == 50
     assert {r.doc_id: (r.first_word, r.n_words, r.similarity) for r in got}[9] == (0, 59, 55 / 56)
