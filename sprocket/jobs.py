@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sprocket.operators import cleanse, distinct_counts
 from sprocket.operators.keys import assign_surrogate_key as _assign_key
-from sprocket.plans import analytics, checks, explore, gold, history, insights, reports, silver, warehouse
+from sprocket.plans import analytics, checks, explore, forecast, gold, history, insights, reports, silver, warehouse
 from sprocket.plans.gold import StarSchema
 from sprocket.streaming import sales as sales_stream
 from sprocket.streaming import spells as spells_stream
@@ -29,6 +29,8 @@ from sprocket.sources.schemas import RAW_TABLES
 # Reporting date and load time of the named jobs.
 AS_OF = dt.date(2025, 7, 1)
 LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0)
+# First month of the year that demand is forecast for.
+FORECAST_FROM = dt.date(2024, 1, 1)
 
 
 def warehouse_store(spark: SparkSession) -> TableStore:
@@ -470,6 +472,12 @@ def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.open_orders_by_day(clean_sales(spark, source_dir))
 
 
+def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product and month of 2024, forecast from the sales before, beside what was sold."""
+    require_checkpoint_dir(spark)
+    return forecast.forecast_demand(clean_sales(spark, source_dir), clean_products(spark, source_dir), FORECAST_FROM)
+
+
 # -- layer refreshes ------------------------------------------------------------
 def verify_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six raw tables, then count the rows of each as stored."""
