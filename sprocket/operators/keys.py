@@ -15,22 +15,38 @@ sum gives every partition its offset. A row's key is the offset of its
 partition plus its position, plus one.
 
 Both tables are in the session's checkpoint folder; the first is removed once the
-second is complete. Reading the written table back also gives the planner its true size, so a later join can broadcast a
+second is complete, and the second at the end of a ``temporary_key_tables`` block. Reading the written table back also gives the planner its true size, so a later join can broadcast a
 small dimension and shuffle a large one.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprocket.session import require_checkpoint_dir
 from sprocket.sinks.files import remove_own
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_key_tables", default=None)
+
+
+@contextmanager
+def temporary_key_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the key tables that are written inside the block at its end; store what reads them before that."""
+    paths: list[str] = []
+    outer = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in paths:
+            remove_own(spark, path)
 
 
 def assign_surrogate_key(
@@ -49,6 +65,8 @@ def assign_surrogate_key(
     spark = df.sparkSession
     number, row_id = "__number", "__row_id"
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/keys-{name}-{uuid.uuid4().hex}"
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(path)
     df.withColumn(number, F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
     rows, order = spark.read.parquet(f"{path}/rows"), [*order_by, F.col(number)]
     # Without an explicit count, adaptive execution may merge adjacent

@@ -14,13 +14,15 @@ import datetime as dt
 import re
 import time
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sprocket.plans import reports
+from sprocket.operators.keys import temporary_key_tables
+from sprocket.plans import erasure, reports
 from sprocket.plans.checks import quality_summary
 from sprocket.plans.gold import StarSchema
 from sprocket.plans.silver import SILVER_BUILDERS, SilverTables
@@ -82,19 +84,28 @@ def _finish_layer(
     """Commit what was written, add the outcomes to the audit table, and raise if a table failed."""
     failed = any(o["status"] != "OK" for o in outcomes)
     if failed and all_or_nothing:
-        for o in outcomes:
-            if o["status"] == "OK":
-                o.update(status="FAILED", rows_loaded=None, error="not committed: another table of the layer failed")
+        _withdraw(outcomes)
         written = []
-    store.commit(layer, written)
+    store.commit(written)
+    _audit(store, layer, run_id, started, outcomes)
+    if failed:
+        raise RefreshFailed(layer, outcomes)
+    return outcomes
+
+
+def _withdraw(outcomes: list[dict]) -> None:
+    """Note that tables that were written do not become current."""
+    for o in outcomes:
+        if o["status"] == "OK":
+            o.update(status="FAILED", rows_loaded=None, error="not committed: another table failed")
+
+
+def _audit(store: TableStore, layer: str, run_id: str, started: float, outcomes: list[dict]) -> None:
     total = time.monotonic() - started
     store.append_audit([
         (run_id, layer, o["table_name"], o["rows_loaded"], o["rows_rejected"], o["seconds"], total, o["status"], o["error"], _utcnow())
         for o in outcomes
     ])
-    if failed:
-        raise RefreshFailed(layer, outcomes)
-    return outcomes
 
 
 def audit_frame(spark: SparkSession, outcomes: list[dict]) -> DataFrame:
@@ -222,38 +233,49 @@ def build_gold(spark: SparkSession, store: TableStore, run_id: str, cleaned: Sil
     """
     prepare_catalog(store)
     started = time.monotonic()
+    outcomes, written = _write_star(store, cleaned or stored_silver(store))
+    result = _finish_layer(store, "gold", run_id, started, outcomes, written, all_or_nothing=True)
+    publish_gold_views(store)
+    return result
+
+
+def _write_star(store: TableStore, cleaned: SilverTables) -> tuple[list[dict], list[Written]]:
+    """Write the dimensions, then the fact with their keys, as versions that are not yet current."""
     outcomes, written = [], []
-    star = StarSchema.from_silver(cleaned or stored_silver(store))
+    star = StarSchema.from_silver(cleaned)
 
     def write_fact(_: dict) -> Written:
         stored = StarSchema(
             silver=star.silver,
-            dim_customers=spark.read.parquet(_path(written, "dim_customers", store)),
-            dim_products=spark.read.parquet(_path(written, "dim_products", store)),
+            dim_customers=_read_new(store, written, "dim_customers"),
+            dim_products=_read_new(store, written, "dim_products"),
         )
         # rows of a year are gathered first, so a year has few files; a large year is split over tasks
         fact = stored.fact_sales().withColumn(FACT_PARTITION, F.year("order_date")).hint("rebalance", FACT_PARTITION)
         return store.write(fact, "gold", "fact_sales", partition_by=[FACT_PARTITION])
 
-    _attempt(outcomes, written, "dim_customers", lambda _: store.write(star.dim_customers(), "gold", "dim_customers"))
-    _attempt(outcomes, written, "dim_products", lambda _: store.write(star.dim_products(), "gold", "dim_products"))
+    with temporary_key_tables(store.spark):
+        _attempt(outcomes, written, "dim_customers", lambda _: store.write(star.dim_customers(), "gold", "dim_customers"))
+        _attempt(outcomes, written, "dim_products", lambda _: store.write(star.dim_products(), "gold", "dim_products"))
     _attempt(outcomes, written, "fact_sales", write_fact)
-    result = _finish_layer(store, "gold", run_id, started, outcomes, written, all_or_nothing=True)
-    publish_gold_views(store)
-    return result
+    return outcomes, written
 
 
-def _path(written: list[Written], table: str, store: TableStore) -> str:
+def _read_new(store: TableStore, written: list[Written], table: str) -> DataFrame:
+    """A table as just written, whether it is current yet or not."""
     for w in written:
         if w.table == table:
-            return store.version_path(w.layer, w.table, w.version)
+            return store.spark.read.parquet(store.version_path(w.layer, w.table, w.version))
     raise RuntimeError(f"{table} was not written")
 
 
 def stored_gold(store: TableStore) -> dict[str, DataFrame]:
     """The committed gold tables in their declared columns (the fact's partition column dropped)."""
-    tables = store.read_layer("gold", list(GOLD_TABLES))
-    return {t: df.select([F.col(f.name) for f in GOLD_SCHEMAS[t]]) for t, df in tables.items()}
+    return {t: _declared(df, t) for t, df in store.read_layer("gold", list(GOLD_TABLES)).items()}
+
+
+def _declared(df: DataFrame, table: str) -> DataFrame:
+    return df.select([F.col(f.name) for f in GOLD_SCHEMAS[table]])
 
 
 def stored_star(store: TableStore) -> StarSchema:
@@ -285,19 +307,23 @@ def publish_gold_views(store: TableStore) -> None:
 
 def publish_reports(store: TableStore, as_of: dt.date) -> list[Written]:
     """Store both report marts over the committed star schema, named in the catalog and as session views."""
-    star = stored_star(store)
-    marts = {
-        "customer_report": reports.customer_report(star, as_of),
-        "product_report": reports.product_report(star, as_of),
-    }
+    marts = _report_marts(stored_star(store), as_of)
     store.ensure_tables("gold", {name: df.schema for name, df in marts.items()})
     written = [store.write(df, "gold", name) for name, df in marts.items()]
-    store.commit("gold", written)
-    for name in marts:
-        publish_view(store.read("gold", name), name)
+    store.commit(written)
+    publish_report_views(store)
     return written
 
 
+def _report_marts(star: StarSchema, as_of: dt.date) -> dict[str, DataFrame]:
+    return {"customer_report": reports.customer_report(star, as_of), "product_report": reports.product_report(star, as_of)}
+
+
+def publish_report_views(store: TableStore) -> None:
+    for name, df in store.read_layer("gold", REPORT_VIEWS).items():
+        publish_view(df, name)
+
+
 REFRESH_OUTPUT = T.StructType(
     [
         T.StructField("layer", T.StringType()),
@@ -391,6 +417,73 @@ def _reports(store: TableStore, as_of: dt.date, run_id: str) -> list[tuple]:
     return rows
 
 
+ERASURE_OUTPUT = T.StructType([*REFRESH_OUTPUT[:2], T.StructField("rows_before", T.LongType()), T.StructField("rows_after", T.LongType())])
+
+
+def erase_customers(
+    spark: SparkSession, store: TableStore, requests: DataFrame, as_of: dt.date, loaded_at: dt.datetime, run_id: str
+) -> DataFrame:
+    """Erase the customers whose ids are in the column ``customer_id`` of ``requests`` from all layers.
+
+    Their sales lines stay, without the customer. Every table that may name them is written anew
+    from raw rows without them (see ``plans.erasure``), rejected lines included, and all layers
+    switch in one commit; if any table fails, none switches. The superseded contents are then
+    removed as far as this store wrote them. ``store.superseded()`` lists what earlier
+    applications left, which the owner of the storage has to remove. Tables outside the store,
+    such as those of streams, are not reached.
+
+    Returns the rows of each table and report before and after. The same requests given again
+    change nothing.
+    """
+    before = {layer: store.current_versions(layer) for layer in LAYERS}
+    ids = erasure.erased_ids(requests)
+    keys = erasure.erased_keys(stored_raw(store).crm_cust_info, ids)
+    steps: list[tuple[str, float, list[dict]]] = []
+    new: dict[str, list[Written]] = {}
+
+    def step(name: str, write: Callable[[], tuple[list[dict], list[Written]]]) -> None:
+        started = time.monotonic()
+        outcomes, new[name] = write()
+        steps.append((name, started, outcomes))
+        if any(o["status"] != "OK" for o in outcomes):
+            for done in steps:
+                _withdraw(done[2])
+                _audit(store, done[0], run_id, *done[1:])
+            raise RefreshFailed(name, outcomes)
+
+    raw = erasure.without_customers(stored_raw(store), ids, keys)
+    changed = tuple(raw)
+    if REJECTS_TABLE in before["bronze"]:
+        raw[REJECTS_TABLE] = erasure.rejects_without_customers(store.read("bronze", REJECTS_TABLE), ids, keys)
+    step("bronze", lambda: _write_tables(store, "bronze", raw))
+    cleaned = {t: SILVER_BUILDERS[t](_read_new(store, new["bronze"], t), as_of, loaded_at) for t in changed}
+    step("silver", lambda: _write_tables(store, "silver", cleaned))
+    whole = replace(stored_silver(store), **{t: _read_new(store, new["silver"], t) for t in changed})
+    step("gold", lambda: _write_star(store, whole))
+    star = StarSchema.from_gold(**{t: _declared(_read_new(store, new["gold"], t), t) for t in GOLD_TABLES})
+    step("report", lambda: _write_tables(store, "gold", _report_marts(star, as_of)))
+
+    store.commit([w for written in new.values() for w in written])
+    for done in steps:
+        _audit(store, done[0], run_id, *done[1:])
+    publish_gold_views(store)
+    publish_report_views(store)
+    store.purge()
+    before["report"] = before["gold"]
+    tables = {"bronze": RAW_TABLES, "silver": tuple(CLEAN_SCHEMAS), "gold": GOLD_TABLES, "report": REPORT_VIEWS}
+    after = {layer: before[layer] | {w.table: w for w in new[layer]} for layer in tables}
+    rows = [(layer, t, before[layer][t].rows, after[layer][t].rows) for layer, names in tables.items() for t in names]
+    return spark.createDataFrame(rows, ERASURE_OUTPUT)
+
+
+def _write_tables(store: TableStore, layer: str, tables: Mapping[str, DataFrame]) -> tuple[list[dict], list[Written]]:
+    """Write tables of a layer as versions that are not yet current."""
+    outcomes, written = [], []
+    for table, df in tables.items():
+        _attempt(outcomes, written, table, lambda _: store.write(df, layer, table))
+    return outcomes, written
+
+
 def refresh_if_clean(
     spark: SparkSession, store: TableStore, source_dir: str, as_of: dt.date, loaded_at: dt.datetime, run_id: str
 ) -> bool:

@@ -1,10 +1,15 @@
-"""Removal of folders through the file system that Spark itself uses."""
+"""Folders looked up and removed through the file system that Spark itself uses."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_own(spark: SparkSession, path: str) -> bool:
     """Remove a folder that the caller has written in this run; False if it is already gone."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

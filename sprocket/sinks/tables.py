@@ -3,14 +3,14 @@
 Every write goes to a fresh version folder, so the previous contents stay
 untouched until a *commit* names the new version. A commit is one small
 manifest written by a single Spark job; file output becomes visible only
-when the job commits, so readers see all tables of a commit switch at
-once or none of them. A failed or killed refresh leaves at most an
+when the job commits, so readers see all tables of a commit, of whatever
+layer, switch at once or none of them. A failed or killed refresh leaves at most an
 unreferenced version folder behind, never an empty or partial table.
 
 Layout::
 
     {root}/{layer}/{table}/v={version}/part-*.parquet
-    {root}/_manifests/{layer}/commit={version}/part-*.json
+    {root}/_commits/commit={version}/part-*.json
     {root}/_audit/part-*.parquet
 
 Rows added to a table are written to a folder of their own. The version then names all
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sprocket.sinks.files import remove_own
+from sprocket.sinks.files import exists, remove_own
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -93,8 +93,9 @@ class TableStore:
     def version_path(self, layer: str, table: str, version: str) -> str:
         return f"{self.root}/{layer}/{table}/v={version}"
 
-    def _manifest_dir(self, layer: str) -> str:
-        return f"{self.root}/_manifests/{layer}"
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
 
     @property
     def audit_path(self) -> str:
@@ -131,46 +132,57 @@ class TableStore:
             return new
         return Written(layer, table, f"{{{','.join([*current.folders, new.version])}}}", current.rows + new.rows)
 
-    def commit(self, layer: str, written: Sequence[Written]) -> str | None:
-        """Make the given versions current together, in one manifest file."""
+    def commit(self, written: Sequence[Written]) -> str | None:
+        """Make the given versions, of one or more layers, current together, in one manifest file."""
         if not written:
             return None
         commit_id = new_version()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(w.layer, w.table, w.version, w.rows, now) for w in written]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-        manifest.write.mode("errorifexists").json(f"{self._manifest_dir(layer)}/commit={commit_id}")
-        self._repoint_catalog(layer, written)
+        manifest.write.mode("errorifexists").json(f"{self._commits}/commit={commit_id}")
+        self._repoint_catalog(written)
         return commit_id
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> Written:
         """Replace one table's contents: write a new version and commit it alone."""
         written = self.write(df, layer, table)
-        self.commit(layer, [written])
+        self.commit([written])
         return written
 
     def purge(self) -> int:
         """Remove the versions that this store has written and no table reads any more; returns how many.
 
         Those of stopped and failed writes are among them. Versions written by others, such as
-        an earlier application, stay. Tables read before a later commit must not be used afterwards.
+        an earlier application, stay; :meth:`superseded` lists them. Tables read before a later commit
+        must not be used afterwards.
         """
         current = {(layer, table, folder) for layer in {x[0] for x in self._own} for table, w in self.current_versions(layer).items() for folder in w.folders}
         superseded = [x for x in self._own if x not in current]
         self._own = [x for x in self._own if x in current]
         return sum(remove_own(self.spark, self.version_path(*x)) for x in superseded)
 
+    def superseded(self) -> list[str]:
+        """Folders in storage that were once committed and that no table reads any more, whoever wrote them."""
+        ever = {(r.layer, r.table_name, r.version) for r in self._manifests().select("layer", "table_name", "version").distinct().collect()}
+        folders = {(layer, table, f) for layer, table, version in ever for f in Written(layer, table, version, 0).folders}
+        current = {(layer, table, f) for layer in {x[0] for x in ever} for table, w in self.current_versions(layer).items() for f in w.folders}
+        return sorted(path for path in (self.version_path(*x) for x in folders - current) if exists(self.spark, path))
+
     # -- reading --------------------------------------------------------------
+    def _manifests(self) -> DataFrame:
+        """All commits, one row for each version that they made current."""
+        schema = T.StructType([*MANIFEST_SCHEMA, T.StructField("commit", T.StringType())])
+        if not exists(self.spark, self._commits):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self._commits)
+
     def current_versions(self, layer: str) -> dict[str, Written]:
         """The committed version of every table of a layer (small metadata read)."""
-        try:
-            manifests = self.spark.read.schema(T.StructType([*MANIFEST_SCHEMA, T.StructField("commit", T.StringType())])).json(self._manifest_dir(layer))
-        except Exception as exc:  # no commit yet for this layer
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
         latest = (
-            manifests.groupBy("table_name")
+            self._manifests()
+            .where(F.col("layer") == layer)
+            .groupBy("table_name")
             .agg(F.max_by(F.struct("version", "rows"), "commit").alias("v"))
             .select("table_name", "v.version", "v.rows")
         )
@@ -204,11 +216,11 @@ class TableStore:
                     f"{layer}.{table}", path=f"{self.root}/{layer}/{table}/empty", source="parquet", schema=schema
                 )
 
-    def _repoint_catalog(self, layer: str, written: Sequence[Written]) -> None:
+    def _repoint_catalog(self, written: Sequence[Written]) -> None:
         for w in written:
-            name = f"{layer}.{w.table}"
-            path = self.version_path(layer, w.table, w.version)
-            if not (self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(name)):
+            name = f"{w.layer}.{w.table}"
+            path = self.version_path(w.layer, w.table, w.version)
+            if not (self.spark.catalog.databaseExists(w.layer) and self.spark.catalog.tableExists(name)):
                 continue
             is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
             if is_view or len(w.folders) > 1:

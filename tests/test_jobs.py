@@ -48,7 +48,7 @@ def test_streams_go_on_where_they_stopped(spark, data_dir, scratch_dir):
 def test_the_newest_commit_is_current(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     for version, rows in (("b", 2), ("a", 1)):
-        store.commit("layer", [store.write(spark.range(rows), "layer", "t", version=version)])
+        store.commit([store.write(spark.range(rows), "layer", "t", version=version)])
     assert store.read("layer", "t").count() == 1
 
 

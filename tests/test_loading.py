@@ -148,7 +148,7 @@ def test_purge_leaves_current_contents_only(spark, scratch_dir):
 def test_gold_commit_is_all_or_nothing(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/wh")
     w = store.write(spark.range(3), "gold", "dim_customers")
-    store.commit("gold", [w])
+    store.commit([w])
     assert store.read("gold", "dim_customers").count() == 3
     store.write(spark.range(5), "gold", "dim_customers")  # written, never committed
     assert store.read("gold", "dim_customers").count() == 3
