@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprocket.functions.calendar import month_boundaries
+from sprocket.operators.frequent_sequences import frequent_sequences
 from sprocket.operators.similar_texts import group_similar
 
 TOTAL = "decimal(20,2)"
@@ -112,18 +112,14 @@ def frequent_purchase_sequences(sales: DataFrame, products: DataFrame, customers
     ``sequence`` names two or more categories, joined by ``>``, that at least ``percent`` of
     the customers bought in this order, each on a later day than the one before. A customer's
     lines are reduced to the categories of each day first, so a sequence is no longer than
-    there are days. Spark's PrefixSpan then spreads the search by prefix.
+    there are days.
     """
     categories = products.select(F.col("prd_key").alias("sls_prd_key"), "cat_id").where("cat_id IS NOT NULL").distinct()
     known = customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
     lines = sales.where("sls_order_dt IS NOT NULL").select("sls_cust_id", "sls_order_dt", "sls_prd_key").distinct()
     days = lines.join(categories, "sls_prd_key").join(known, "sls_cust_id", "left_semi").groupBy("sls_cust_id", "sls_order_dt").agg(F.collect_set("cat_id").alias("bought"))
     ordered = F.sort_array(F.collect_list(F.struct("sls_order_dt", "bought")))
-    sequences = days.groupBy("sls_cust_id").agg(ordered["bought"].alias("sequence")).select("sequence").checkpoint()
-    total = sequences.count()
-    # the share is a little lower here, as a product of fractions may be rounded up; the exact limit follows
-    search = PrefixSpan(minSupport=percent / 100 * (1 - 1e-9), maxPatternLength=2**31 - 1)
-    found = search.findFrequentSequentialPatterns(sequences)
-    single = F.forall("sequence", lambda day: F.size(day) == 1)
-    return found.where(single & (F.size("sequence") > 1) & (F.col("freq") * 100 >= percent * total)).select(
-        F.array_join(F.flatten("sequence"), ">").alias("sequence"), F.size("sequence").alias("length"), F.col("freq").alias("customers"))
+    histories = days.groupBy("sls_cust_id").agg(ordered["bought"].alias("days")).select("days").checkpoint()
+    least = max(1, -(-histories.count() * percent // 100))
+    found = [(">".join(s), len(s), n) for s, n in frequent_sequences(histories, "days", least)]
+    return sales.sparkSession.createDataFrame(found, "sequence string, length int, customers bigint")

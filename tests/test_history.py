@@ -5,10 +5,11 @@ import math
 from decimal import Decimal as D
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sprocket import jobs
-from sprocket.operators import distinct_counts
+from sprocket.operators import distinct_counts, frequent_sequences
 from sprocket.operators.similar_texts import group_similar, similar_pairs
 from sprocket.plans import analytics, history, insights
 from sprocket.sinks import clustered
@@ -126,6 +127,14 @@ def test_frequent_sequences_equal_a_search_over_all(spark):
     assert out == expected and len(out) > 5
 
 
+def test_tasks_hand_on_counts_of_followers_only():
+    # made-up histories, more days than are taken at once
+    rows = [[["A"], ["B", "C"], ["A"]], [["B"], ["A"]], [["A", "B"]], []] * 40_000
+    batch = pa.record_batch([pa.array(rows, pa.list_(pa.list_(pa.string())))], ["days"])
+    out = [b.to_pylist() for b in frequent_sequences._counter(["A", "B"], [(0,), (1,)], [[0, 1], [0, 1]])(iter([batch, batch]))]
+    assert out == [[{"place": 0, "item": 0, "followers": 80_000}, {"place": 0, "item": 1, "followers": 80_000}, {"place": 1, "item": 0, "followers": 160_000}]]
+
+
 def test_lookups_open_few_files(spark, scratch_dir):
     path = f"{scratch_dir}/lines"
     lines = spark.range(20000).select(
