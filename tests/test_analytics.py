@@ -103,6 +103,15 @@ def test_large_orders_give_the_same_pairs_in_blocks(spark):
     assert cut[11][:3] == ("P01", "P02", 3)
 
 
+def test_subtotals_do_not_repeat_lines_for_every_total(spark):
+    star = _star(spark, [_customer(1), _customer(2)], [_product(1), _product(2, category="Parts")], [
+        _line("O1", 1, 1, dt.date(2023, 1, 1), 10), _line("O1", 2, 1, dt.date(2024, 1, 1), 5), _line("O2", 2, 2, dt.date(2024, 1, 1), 1), _line(None, 1, None, None, 2)])
+    out = analytics.sales_with_subtotals(star)
+    (grand,) = out.where("all_countries AND all_categories AND all_years").collect()
+    assert (grand.total_sales, grand.total_orders, grand.total_customers) == (D("18.00"), 2, 2)
+    assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_many_copies_of_a_version_keep_their_dates(spark):
     rows = [("A", 1, dt.date(2020, 1, 1), None)] * 25_000 + [("A", 2, dt.date(2021, 1, 1), None)]
     out = cleanse.derive_validity(spark.createDataFrame(rows, "k string, id int, start date, end date"), "k", "start", "end", "id")
