@@ -3,10 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import documents, odd_texts, prose
 
 from sprocket.llm.phrases import remove_repeated_phrases
+from sprocket.llm.repeats import groups
 from sprocket.llm.substrings import remove_repeated_substrings
 from sprocket.llm.suffixes import suffix_array
 
@@ -61,3 +63,11 @@ def test_repeated_rows_are_one_document_and_all_returned(spark):
     assert sorted((r.doc_id, r.n_removed) for r in words) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 90)]
     found = remove_repeated_substrings(docs).collect()
     assert sorted((r.doc_id, r.n_removed >= len(shared.encode())) for r in found) == [(0, True), (0, True), (1, False), (1, False), (2, True)]
+
+
+def test_large_batches_are_compared_in_small_tables_of_whole_groups():
+    anchors = np.sort(np.random.default_rng(1).integers(0, 3000, 10_000))
+    tables = [t["anchor"].to_numpy() for t in groups([pa.record_batch([pa.array(anchors)], ["anchor"])], rows=500)]
+    assert np.concatenate(tables).tolist() == anchors.tolist()
+    assert max(map(len, tables)) < 1000
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
