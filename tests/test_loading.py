@@ -145,6 +145,13 @@ def test_purge_leaves_current_contents_only(spark, scratch_dir):
     assert held.count() == 12
 
 
+def test_the_fact_is_not_shuffled_for_its_years(spark, scratch_dir, monkeypatch):
+    plans, write = {}, TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, df, layer, table, *a, **k: (plans.update({table: df._jdf.queryExecution().optimizedPlan().toString()}), write(self, df, layer, table, *a, **k))[1])
+    warehouse.refresh_warehouse(spark, TableStore(spark, f"{scratch_dir}/wh"), _raw_extracts(scratch_dir), dt.date(2025, 7, 1), dt.datetime(2025, 7, 1), "r1")
+    assert "order_year" in plans["fact_sales"] and "Repartition" not in plans["fact_sales"] and "Rebalance" not in plans["fact_sales"]
+
+
 def test_gold_commit_is_all_or_nothing(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/wh")
     w = store.write(spark.range(3), "gold", "dim_customers")
