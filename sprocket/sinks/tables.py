@@ -118,7 +118,7 @@ class TableStore:
         self._own.append((layer, table, version))
         observation = Observation(f"rows_{layer}_{table}_{version}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite")
+        writer = observed.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(layer, table, version))
