@@ -1,6 +1,7 @@
 """Strict CSV loading, reject tables, versioned commits and refresh failures."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,27 @@ def test_purge_leaves_current_contents_only(spark, scratch_dir):
     assert held.count() == 12
 
 
+def test_a_purging_refresh_holds_no_more_than_one_layer_twice(spark, scratch_dir, monkeypatch):
+    store, held, commit = TableStore(spark, f"{scratch_dir}/wh"), [], TableStore.commit
+    monkeypatch.setattr(TableStore, "commit", lambda self, written: (commit(self, written), held.append({p.split("/")[-3] for p in self.superseded()})))
+    src, day = _raw_extracts(scratch_dir), dt.date(2025, 7, 1)
+    for run in ("r1", "r2"):
+        warehouse.refresh_warehouse(spark, store, src, day, dt.datetime(2025, 7, 1), run, purge=True)
+    assert held == [set()] * 4 + [{"bronze"}, {"silver"}, {"gold"}, {"gold"}]
+    assert store.superseded() == []
+
+
+def test_shuffle_files_go_with_the_write_that_made_them(spark, scratch_dir):
+    held = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = held()
+    TableStore(spark, f"{scratch_dir}/wh").write(spark.range(1000).repartition(7, "id"), "gold", "numbers")
+    for _ in range(50):  # files are removed shortly after the query
+        if held() <= before:
+            break
+        time.sleep(0.1)
+    assert held() <= before
+
+
 def test_the_fact_is_not_shuffled_for_its_years(spark, scratch_dir, monkeypatch):
     plans, write = {}, TableStore.write
     monkeypatch.setattr(TableStore, "write", lambda self, df, layer, table, *a, **k: (plans.update({table: df._jdf.queryExecution().optimizedPlan().toString()}), write(self, df, layer, table, *a, **k))[1])
