@@ -52,26 +52,33 @@ def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def products_bought_together(sales: DataFrame, products: DataFrame, block: int = 1000) -> DataFrame:
     """Pairs of products that share orders, and how much more often than chance (lift).
 
-    An order of more than ``block`` products is cut into blocks, and every two blocks meet in
-    a place of their own, so the pairs of a very large order spread over tasks.
+    Products are numbered, and each order becomes one row with its set of numbers, so that
+    names are moved for the counted pairs only. An order of more than ``block`` products is cut
+    into blocks, and every two blocks meet in a row of their own, so the pairs of a very large
+    order spread over tasks.
     """
-    known = products.select("prd_key").distinct()
-    baskets = sales.where("sls_ord_num IS NOT NULL").select("sls_ord_num", F.col("sls_prd_key").alias("prd_key")).distinct().join(known, "prd_key", "left_semi")
-    single = baskets.groupBy("prd_key").agg(F.count(F.lit(1)).alias("orders"))
-    total = baskets.agg(F.count_distinct("sls_ord_num").alias("n"))
-    sizes = baskets.groupBy("sls_ord_num").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("prd_key"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = baskets.join(sizes, "sls_ord_num").withColumn("own", own).withColumn("other", other)
-    placed = placed.select("sls_ord_num", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "prd_key")
-    meeting = ["sls_ord_num", "low", "high"]
-    a, b = (placed.select(*meeting, F.col("own").alias(f"own_{x}"), F.col("prd_key").alias(f"product_{x}")) for x in "ab")
-    # two products of one block meet in that block alone
-    pairs = a.join(b, meeting).where("product_a < product_b AND (own_a != own_b OR low = high)").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    pairs = pairs.join(single.select(F.col("prd_key").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
-    pairs = pairs.join(single.select(F.col("prd_key").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+    # the numbers have to stay the same whenever they are read
+    known = products.where("prd_key IS NOT NULL").select("prd_key").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    lines = sales.where("sls_ord_num IS NOT NULL").select("sls_ord_num", F.col("sls_prd_key").alias("prd_key")).join(known, "prd_key")
+    orders = lines.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("id")).alias("items"))
+    single = orders.select(F.explode("items").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("orders")).join(known, "id")
+    total = orders.agg(F.count(F.lit(1)).alias("n"))
+
+    size = F.size("items")
+    small = orders.where(size.between(2, block)).select(F.col("items").alias("low"), F.col("items").alias("high"))
+    last, part = F.floor((size - 1) / block).cast("int"), lambda i: F.slice("items", F.col(i) * block + 1, F.lit(block))
+    large = orders.where(size > block).withColumn("last", last).withColumn("i", F.explode(F.sequence(F.lit(0), "last")))
+    large = large.withColumn("j", F.explode(F.sequence("i", "last"))).select("sls_ord_num", "i", "j", part("i").alias("low"), part("j").alias("high"))
+    meeting = small.unionByName(large.repartition("sls_ord_num", "i", "j").select("low", "high"))
+    pairs = meeting.select(F.explode("low").alias("a"), "high").select("a", F.explode("high").alias("b")).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
+
+    for x in "ab":
+        pairs = pairs.join(single.select(F.col("id").alias(x), F.struct("prd_key", "orders").alias(f"of_{x}")), x).drop(x)
+    first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    named = pairs.select(first["prd_key"].alias("product_a"), second["prd_key"].alias("product_b"), "orders_together", first["orders"].alias("orders_a"), second["orders"].alias("orders_b"))
     lift = F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     # the number of orders is one row
-    return pairs.join(F.broadcast(total)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    return named.join(F.broadcast(total)).select("*", lift.alias("lift")).drop("n")
 
 
 def reconcile_sales(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

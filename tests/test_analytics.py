@@ -103,6 +103,13 @@ def test_large_orders_give_the_same_pairs_in_blocks(spark):
     assert cut[11][:3] == ("P01", "P02", 3)
 
 
+def test_orders_are_not_joined_to_themselves_for_their_pairs(spark):
+    sales, products = spark.createDataFrame([("A", "P"), ("A", "Q")], "sls_ord_num string, sls_prd_key string"), spark.createDataFrame([("P",), ("Q",)], "prd_key string")
+    pairs = insights.products_bought_together(sales, products)
+    joins = [x for x in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]
+    assert joins and not any("sls_ord_num" in x for x in joins)
+
+
 def test_subtotals_do_not_repeat_lines_for_every_total(spark):
     star = _star(spark, [_customer(1), _customer(2)], [_product(1), _product(2, category="Parts")], [
         _line("O1", 1, 1, dt.date(2023, 1, 1), 10), _line("O1", 2, 1, dt.date(2024, 1, 1), 5), _line("O2", 2, 2, dt.date(2024, 1, 1), 1), _line(None, 1, None, None, 2)])
