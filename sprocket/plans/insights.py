@@ -38,10 +38,16 @@ def product_profit_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """How many of each month's new customers order again in each later month."""
-    known = customers.select(F.col("cst_id").alias("customer")).distinct()
-    months = sales.where("sls_order_dt IS NOT NULL").select(F.col("sls_cust_id").alias("customer"), F.trunc("sls_order_dt", "month").alias("month")).distinct().join(known, "customer", "left_semi")
-    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer")))
+    """How many of each month's new customers order again in each later month.
+
+    The known customers join the months as rows without a month, so that only different months
+    of a customer are moved, not all of its lines.
+    """
+    months = sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL").select(F.col("sls_cust_id").alias("customer"), F.trunc("sls_order_dt", "month").alias("month"))
+    known = customers.where("cst_id IS NOT NULL").select(F.col("cst_id").alias("customer"), F.lit(None).cast("date").alias("month"))
+    each = Window.partitionBy("customer")
+    months = months.unionByName(known).distinct().withColumns({"cohort_month": F.min("month").over(each), "known": F.bool_or(F.col("month").isNull()).over(each)})
+    months = months.where("known AND month IS NOT NULL")
     counts = months.groupBy("cohort_month", month_boundaries(F.col("cohort_month"), F.col("month")).cast("int").alias("months_since_first")).agg(F.count(F.lit(1)).alias("active_customers"))
     size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     counts = counts.withColumn("cohort_size", size)

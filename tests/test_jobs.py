@@ -79,6 +79,18 @@ def test_retention_and_baskets(spark):
     assert pairs == [("A", "B", 2, 3, 2, 2 * 4 / 6)]
 
 
+def test_retention_moves_months_and_looks_up_no_line(spark, capsys):
+    sales = spark.createDataFrame([("1", "A", 1, dt.date(2020, 1, 5), None, 1), ("2", "A", None, dt.date(2020, 1, 5), None, 1)], SALES)
+    retention = insights.customer_retention(sales, spark.createDataFrame([(1,), (2,), (None,)], "cst_id long"))
+    retention.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan  # with one, Spark may move every line, or hold all customers in each task
+    steps = plan.splitlines()
+    moved = [below for step, below in zip(steps, steps[1:]) if "Exchange hashpartitioning(customer#" in step]
+    assert moved and all("HashAggregate" in below for below in moved)
+    assert [tuple(r) for r in retention.collect()] == [(dt.date(2020, 1, 1), 0, 1, 1, Decimal(1))]
+
+
 def test_reconciliation_follows_from_the_stored_fact(spark, data_dir):
     rows = jobs.reconcile_sales(spark, f"{data_dir}/odd").collect()
     fact = jobs.fact_sales(spark, f"{data_dir}/odd")
