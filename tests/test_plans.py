@@ -1,6 +1,11 @@
 """Plan shape: built-in expressions only, filters and columns pushed to the scan."""
 
+import datetime as dt
+
 from sprocket import jobs
+from sprocket.plans import reports
+from sprocket.plans.gold import StarSchema
+from sprocket.sources.schemas import GOLD_SCHEMAS
 
 
 def _plan(df):
@@ -17,3 +22,28 @@ def test_sales_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.total_sales(spark, f"{data_dir}/sf0.001"))
     scan = [line for line in plan.splitlines() if "crm_sales_details" in line and "FileScan" in line][0]
     assert "sls_sales" in scan and "sls_ship_dt" not in scan and "sls_due_dt" not in scan
+
+
+def _star(spark):
+    """A stored star schema of two customers, one product and five lines, two of them without a customer."""
+    day = dt.date(2024, 1, 5)
+    line = lambda order, product, customer: {"order_number": order, "product_key": product, "customer_key": customer, "order_date": day, "sales_amount": None, "quantity": 1}
+    rows = {
+        "dim_customers": [{"customer_key": 1, "customer_number": "A"}, {"customer_key": 2, "customer_number": "B"}],
+        "dim_products": [{"product_key": 1, "product_name": "Bike"}],
+        "fact_sales": [line("O1", 1, 1), line("O1", None, 1), line(None, None, 2), line("O2", 1, None), line("O3", 1, None)],
+    }
+    return StarSchema.from_gold(**{
+        t: spark.createDataFrame([tuple(r.get(c) for c in GOLD_SCHEMAS[t].names) for r in found], GOLD_SCHEMAS[t]) for t, found in rows.items()
+    })
+
+
+def test_reports_over_stored_lines_do_not_repeat_them_for_each_distinct_count(spark):
+    as_of = dt.date(2025, 7, 1)
+    customers = reports.customer_report(_star(spark), as_of)
+    products = reports.product_report(_star(spark), as_of, extended=True)
+    assert "Expand" not in _plan(customers) and "Expand" not in _plan(products)
+    found = {(r.customer_key, r.customer_number, r.total_orders, r.total_products, r.total_qty_purchased) for r in customers.collect()}
+    assert found == {(1, "A", 1, 1, 2), (2, "B", 0, 0, 1), (None, None, 2, 1, 2)}
+    found = {(r.product_key, r.product_name, r.total_orders, r.total_unique_customers, r.total_qty_sold) for r in products.collect()}
+    assert found == {(1, "Bike", 3, 1, 3), (None, None, 1, 2, 2)}
