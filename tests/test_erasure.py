@@ -107,3 +107,20 @@ def test_no_request_erases_nobody(spark):
     left = erasure.without_customers(raw, ids, erasure.erased_keys(raw.crm_cust_info, ids))
     assert {t: df.count() for t, df in left.items()} == {t: len(ROWS[t]) for t in left}
     assert left["crm_sales_details"].agg(F.count("sls_cust_id")).first()[0] == 3
+
+
+def test_a_short_list_of_erased_ids_goes_to_the_sales_lines(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    raw = RawTables(**{t: _frame(spark, t, lines) for t, lines in ROWS.items()})
+    spark.range(100_000).withColumnRenamed("id", "customer_id").write.parquet(f"{scratch_dir}/requests")
+    requests = spark.read.parquet(f"{scratch_dir}/requests").where("customer_id = 1")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the requests, more than those that are left
+    try:
+        with warehouse._written_aside(store, erasure.erased_ids(requests)) as ids:
+            sales = erasure.without_customers(raw, ids, erasure.erased_keys(raw.crm_cust_info, ids))["crm_sales_details"]
+            plan = sales._jdf.queryExecution().executedPlan().toString()
+            assert sorted(str(r.sls_cust_id) for r in sales.collect()) == ["2", "None", "None", "None"]
+        assert "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
