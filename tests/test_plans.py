@@ -47,3 +47,9 @@ def test_reports_over_stored_lines_do_not_repeat_them_for_each_distinct_count(sp
     assert found == {(1, "A", 1, 1, 2), (2, "B", 0, 0, 1), (None, None, 2, 1, 2)}
     found = {(r.product_key, r.product_name, r.total_orders, r.total_unique_customers, r.total_qty_sold) for r in products.collect()}
     assert found == {(1, "Bike", 3, 1, 3), (None, None, 1, 2, 2)}
+
+
+def test_stored_lines_look_up_customers_before_they_carry_product_names(spark):
+    lines = _star(spark).lines(product=("product_name",), customer=("customer_number",))
+    joins = [line for line in lines._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and "product_key" in joins[0] and "customer_key" in joins[1]
